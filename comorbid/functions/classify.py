@@ -20,6 +20,7 @@ from comorbid.functions.rules import (
     FLAG_BIT,
     FLAGS,
     INDICATOR_RULES,
+    INDICATORS,
     Arm,
     flags_bits,
 )
@@ -103,3 +104,43 @@ def feeding_mask(feeders) -> int:
 def arm_hit_columns(code: Column) -> list[Column]:
     """One 0/1 column per rule arm, in rule order, for arm-level statistics."""
     return [F.when(arm_condition(code, a), F.lit(1)).otherwise(F.lit(0)) for a in ARMS]
+
+
+def flag_names_from_mask(mask: Column) -> Column:
+    """Array of the names of the flags set in the mask, in rule order."""
+    return F.array_compact(F.array(*[F.when(mask_has(mask, FLAG_BIT[f]), F.lit(f)) for f in FLAGS]))
+
+
+def fed_indicator_names(mask: Column) -> Column:
+    """Array of the indicators that some flag in the mask feeds, hierarchies ignored."""
+    return F.array_compact(F.array(*[
+        F.when(mask_has(mask, flags_bits(feeders)), F.lit(name))
+        for name, feeders, _ in INDICATOR_RULES
+    ]))
+
+
+def indicator_mask_from_columns() -> Column:
+    """Pack the 30 existing 0/1 indicator columns into an int; bit i is indicator i."""
+    bits = [F.when(F.col(name) == 1, F.lit(1 << i)).otherwise(F.lit(0))
+            for i, name in enumerate(INDICATORS)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def indicator_names_from_mask(mask: Column) -> Column:
+    """Ascending (code point) array of indicator names whose bit is set in the int mask."""
+    return F.array_sort(F.array_compact(F.array(*[
+        F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(name))
+        for i, name in enumerate(INDICATORS)
+    ])))
+
+
+def indicator_names() -> Column:
+    """Ascending array of the names of the 30 indicator columns equal to 1."""
+    return F.array_sort(F.array_compact(F.array(*[
+        F.when(F.col(name) == 1, F.lit(name)) for name in INDICATORS
+    ])))
+
+
+def indicator_count() -> Column:
+    """Number of the 30 indicator columns equal to 1."""
+    return reduce(lambda a, b: a + b, [F.col(name) for name in INDICATORS]).cast("int")
