@@ -253,3 +253,51 @@ def hospital_rank_by_indicator(by_hospital: DataFrame, min_stays: int = 50,
     ranked = eligible.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("rank") <= top).select(
         "indicator", "hospitalid", "share", "total_stays", "rank")
+
+
+# ---- SQL statements of the same results (DuckDB dialect, tables as views) ----------------
+
+PER_STAY_SQL = """
+linked AS (
+  SELECT p.patienthealthsystemstayid, {code} AS code
+  FROM diagnosis d JOIN patient p ON d.patientunitstayid = p.patientunitstayid
+  WHERE d.icd9code <> ''),
+flagged AS (SELECT patienthealthsystemstayid, {flags} FROM linked),
+pooled AS (SELECT patienthealthsystemstayid, {max_flags} FROM flagged
+           GROUP BY patienthealthsystemstayid),
+stays AS (SELECT DISTINCT patienthealthsystemstayid FROM patient
+          WHERE patienthealthsystemstayid IS NOT NULL),
+per_stay AS (SELECT s.patienthealthsystemstayid, {indicators}
+             FROM stays s LEFT JOIN pooled g
+             ON s.patienthealthsystemstayid = g.patienthealthsystemstayid)"""
+
+COMORBIDITY_PREVALENCE_SQL = "WITH" + PER_STAY_SQL + """,
+long AS (UNPIVOT per_stay ON {indicator_list} INTO NAME indicator VALUE v)
+SELECT indicator, CAST(SUM(v) AS BIGINT) AS stays, COUNT(*) AS total_stays,
+       SUM(v) / COUNT(*) AS share
+FROM long GROUP BY indicator"""
+
+PREVALENCE_BY_HOSPITAL_SQL = "WITH" + PER_STAY_SQL + """,
+pairs AS (SELECT DISTINCT patienthealthsystemstayid, hospitalid FROM patient
+          WHERE patienthealthsystemstayid IS NOT NULL),
+long AS (UNPIVOT (SELECT * FROM pairs JOIN per_stay USING (patienthealthsystemstayid))
+         ON {indicator_list} INTO NAME indicator VALUE v)
+SELECT hospitalid, indicator, CAST(SUM(v) AS BIGINT) AS stays, COUNT(*) AS total_stays,
+       SUM(v) / COUNT(*) AS share
+FROM long GROUP BY hospitalid, indicator"""
+
+COMORBIDITY_COUNT_DISTRIBUTION_SQL = "WITH" + PER_STAY_SQL + """
+SELECT CAST(({indicator_sum}) AS INTEGER) AS indicators, COUNT(*) AS stays
+FROM per_stay GROUP BY 1"""
+
+MORTALITY_BY_COMORBIDITY_COUNT_SQL = "WITH" + PER_STAY_SQL + """,
+outcome AS (
+  SELECT patienthealthsystemstayid,
+         CASE WHEN MAX(CASE WHEN lower(trim(hospitaldischargestatus)) = 'expired' THEN 1 ELSE 0 END) = 1 THEN 1
+              WHEN MAX(CASE WHEN lower(trim(hospitaldischargestatus)) = 'alive' THEN 1 ELSE 0 END) = 1 THEN 0
+         END AS died
+  FROM patient WHERE patienthealthsystemstayid IS NOT NULL GROUP BY patienthealthsystemstayid)
+SELECT CAST(({indicator_sum}) AS INTEGER) AS indicators, COUNT(*) AS stays,
+       CAST(SUM(died) AS BIGINT) AS deaths, SUM(died) / COUNT(*) AS mortality
+FROM per_stay JOIN outcome USING (patienthealthsystemstayid)
+WHERE died IS NOT NULL GROUP BY 1"""

@@ -115,3 +115,48 @@ def change_arrival_lag_daily(valid: DataFrame, late_seconds: int = LATE_SECONDS)
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.sum(F.col("is_late").cast("long")).cast("bigint").alias("late"),
                  F.max("lag").alias("max_lag_seconds")))
+
+
+# ---- SQL statements of the same results (DuckDB dialect, tables as views) ----------------
+
+VALID_CHANGES_SQL = """
+valid AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, lower(trim(c.op)) AS op_n,
+           row_number() OVER (PARTITION BY change_seq ORDER BY change_seq) AS rn
+    FROM diagnosis_changes c
+    WHERE lower(trim(op)) IN ('insert', 'update', 'delete') AND diagnosisid IS NOT NULL)
+  WHERE rn = 1)"""
+
+INGEST_CHANGE_FEED_SQL = "WITH" + VALID_CHANGES_SQL + """
+SELECT change_seq, op_n AS op, diagnosisid, patientunitstayid, activeupondischarge,
+       diagnosisoffset, diagnosisstring, icd9code, diagnosispriority, changed_at, arrived_at
+FROM valid"""
+
+APPLY_DIAGNOSIS_CHANGES_SQL = "WITH" + VALID_CHANGES_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY diagnosisid
+                               ORDER BY changed_at DESC, change_seq DESC) AS r
+  FROM valid),
+winners AS (SELECT * FROM ranked WHERE r = 1),
+base AS (SELECT DISTINCT * FROM diagnosis)
+SELECT b.* FROM base b WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.diagnosisid = b.diagnosisid)
+UNION ALL
+SELECT diagnosisid, patientunitstayid, activeupondischarge, diagnosisoffset, diagnosisstring,
+       icd9code, diagnosispriority
+FROM winners WHERE op_n <> 'delete'"""
+
+LATE_CHANGE_QUARANTINE_SQL = "WITH" + VALID_CHANGES_SQL + """
+SELECT change_seq, diagnosisid, changed_at, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM valid WHERE epoch_us(arrived_at) - epoch_us(changed_at) > 3600000000"""
+
+CHANGE_ARRIVAL_LAG_DAILY_SQL = "WITH" + VALID_CHANGES_SQL + """,
+lagged AS (
+  SELECT DATE '1970-01-01' + CAST(floor(epoch_us(changed_at) / 86400000000) AS INTEGER) AS day,
+         CAST(floor((epoch_us(arrived_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS lag,
+         epoch_us(arrived_at) - epoch_us(changed_at) > 3600000000 AS is_late
+  FROM valid)
+SELECT day, COUNT(*) AS changes, CAST(SUM(CASE WHEN is_late THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       MAX(lag) AS max_lag_seconds
+FROM lagged GROUP BY day"""

@@ -223,3 +223,62 @@ def chf_stays(patient: DataFrame, diagnosis: DataFrame, mode: str = "char5") ->
 def indicators_long(per_stay: DataFrame, *keys: str, value: str = "value") -> DataFrame:
     """Unpivot the 30 indicator columns into (keys..., indicator, value) rows."""
     return per_stay.unpivot(list(keys), list(INDICATORS), "indicator", value)
+
+
+# ---- SQL statements of the same results (DuckDB dialect, tables as views) ----------------
+# Placeholders are filled by ``comorbid.functions.sqltext.render``.
+
+LINKED_SQL = """
+linked AS (
+  SELECT d.diagnosisid, d.patientunitstayid, p.patienthealthsystemstayid, {code} AS code
+  FROM diagnosis d JOIN patient p ON d.patientunitstayid = p.patientunitstayid
+  WHERE d.icd9code <> ''
+),
+flagged AS (SELECT diagnosisid, patienthealthsystemstayid, code, {flags} FROM linked),
+pooled AS (
+  SELECT patienthealthsystemstayid, {max_flags} FROM flagged GROUP BY patienthealthsystemstayid
+)"""
+
+COMORBIDITY_PROFILE_SQL = "WITH" + LINKED_SQL + """
+SELECT p.uniquepid, p.patienthealthsystemstayid, {indicators}
+FROM patient p LEFT JOIN pooled g ON p.patienthealthsystemstayid = g.patienthealthsystemstayid
+ORDER BY p.patienthealthsystemstayid NULLS LAST"""
+
+PROFILE_PER_HOSPITAL_STAY_SQL = "WITH" + LINKED_SQL + """,
+stays AS (SELECT DISTINCT patienthealthsystemstayid FROM patient
+          WHERE patienthealthsystemstayid IS NOT NULL)
+SELECT s.patienthealthsystemstayid, {indicators}
+FROM stays s LEFT JOIN pooled g ON s.patienthealthsystemstayid = g.patienthealthsystemstayid"""
+
+ROLLUP_STAY_FLAGS_SQL = "WITH" + LINKED_SQL + "\nSELECT * FROM pooled"
+
+STAY_INDICATORS_SQL = "WITH" + LINKED_SQL + "\nSELECT patienthealthsystemstayid, {indicators} FROM pooled"
+
+ATTACH_TO_PATIENTS_SQL = "WITH" + LINKED_SQL + """
+SELECT p.uniquepid, p.patienthealthsystemstayid, {flag_list}
+FROM patient p LEFT JOIN pooled g ON p.patienthealthsystemstayid = g.patienthealthsystemstayid"""
+
+FLAG_DIAGNOSES_SQL = "WITH" + LINKED_SQL + "\nSELECT diagnosisid, patienthealthsystemstayid, code, {flag_list} FROM flagged"
+
+LINK_DIAGNOSES_SQL = "WITH" + LINKED_SQL + "\nSELECT diagnosisid, patientunitstayid, patienthealthsystemstayid, code FROM linked"
+
+CHF_STAYS_SQL = "WITH" + LINKED_SQL + """
+SELECT DISTINCT p.patienthealthsystemstayid
+FROM patient p JOIN pooled g ON p.patienthealthsystemstayid = g.patienthealthsystemstayid
+WHERE g.chf = 1 OR g.htnwchf = 1 OR g.hhrwchf = 1 OR g.hhrwhrf = 1"""
+
+UNIT_STAY_INDICATORS_SQL = """
+WITH coded AS (SELECT patientunitstayid, {code} AS code FROM diagnosis WHERE icd9code <> ''),
+flagged AS (SELECT patientunitstayid, {flags} FROM coded),
+pooled AS (SELECT patientunitstayid, {max_flags} FROM flagged GROUP BY patientunitstayid)
+SELECT p.patientunitstayid, {indicators}
+FROM patient p LEFT JOIN pooled g ON p.patientunitstayid = g.patientunitstayid"""
+
+NORMALIZE_CODES_SQL = """
+SELECT diagnosisid, patientunitstayid, icd9code, {code} AS code FROM diagnosis WHERE icd9code <> ''"""
+
+DROP_BLANK_CODES_SQL = "SELECT * FROM diagnosis WHERE icd9code <> ''"
+
+SCAN_PATIENT_SQL = "SELECT patientunitstayid, patienthealthsystemstayid, uniquepid FROM patient"
+
+SCAN_DIAGNOSIS_SQL = "SELECT patientunitstayid, icd9code FROM diagnosis"

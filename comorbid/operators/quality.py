@@ -292,3 +292,81 @@ def hospital_profile_coverage(patient: DataFrame, diagnosis: DataFrame, hospital
         "hospitalid", "region", "unit_stays", "coded", "with_any")
 
 
+
+
+# ---- SQL statements of the same results (DuckDB dialect, tables as views) ----------------
+
+CODE_QUALITY_REPORT_SQL = """
+WITH forms AS (SELECT * FROM (VALUES ('null'), ('empty'), ('no_code'), ('padded'), ('list'),
+                                     ('single')) t(form)),
+shaped AS (
+  SELECT CASE WHEN icd9code IS NULL THEN 'null'
+              WHEN icd9code = '' THEN 'empty'
+              WHEN regexp_full_match(icd9code, '[, ]+') THEN 'no_code'
+              WHEN starts_with(icd9code, ' ') OR ends_with(icd9code, ' ') THEN 'padded'
+              WHEN contains(icd9code, ',') THEN 'list'
+              ELSE 'single' END AS form
+  FROM diagnosis),
+counts AS (SELECT form, COUNT(*) AS n FROM shaped GROUP BY form)
+SELECT f.form, CAST(COALESCE(c.n, 0) AS BIGINT) AS rows,
+       COALESCE(COALESCE(c.n, 0) / NULLIF((SELECT COUNT(*) FROM diagnosis), 0), 0.0) AS share
+FROM forms f LEFT JOIN counts c USING (form)"""
+
+ORPHAN_DIAGNOSES_SQL = """
+SELECT d.* FROM diagnosis d
+WHERE d.patientunitstayid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM patient p WHERE p.patientunitstayid = d.patientunitstayid)"""
+
+STAYS_WITHOUT_DIAGNOSES_SQL = """
+SELECT p.patientunitstayid, p.patienthealthsystemstayid FROM patient p
+WHERE NOT EXISTS (SELECT 1 FROM diagnosis d WHERE d.patientunitstayid = p.patientunitstayid
+                  AND d.icd9code <> '')"""
+
+DUPLICATE_DIAGNOSES_SQL = """
+SELECT diagnosisid, COUNT(*) AS copies FROM diagnosis GROUP BY diagnosisid HAVING COUNT(*) > 1"""
+
+DEDUP_DIAGNOSES_SQL = "SELECT DISTINCT * FROM diagnosis"
+
+NULL_HOSPITAL_STAY_PATIENTS_SQL = """
+SELECT p.patientunitstayid, p.uniquepid,
+       (SELECT COUNT(*) FROM diagnosis d WHERE d.patientunitstayid = p.patientunitstayid
+          AND d.icd9code <> '') AS lost_diagnoses
+FROM patient p WHERE p.patienthealthsystemstayid IS NULL"""
+
+MULTI_UNIT_STAYS_SQL = """
+SELECT patienthealthsystemstayid, COUNT(*) AS unit_stays, COUNT(DISTINCT uniquepid) AS persons
+FROM patient WHERE patienthealthsystemstayid IS NOT NULL
+GROUP BY patienthealthsystemstayid HAVING COUNT(*) > 1"""
+
+VALIDATE_CLINICAL_INPUTS_SQL = """
+WITH pt AS (SELECT COUNT(*) AS n FROM patient), dt AS (SELECT COUNT(*) AS n FROM diagnosis)
+SELECT 'patient_null_hospital_stay' AS "check",
+       (SELECT COUNT(*) FROM patient WHERE patienthealthsystemstayid IS NULL) AS bad_rows,
+       (SELECT n FROM pt) AS total_rows
+UNION ALL SELECT 'patient_null_person', (SELECT COUNT(*) FROM patient WHERE uniquepid IS NULL),
+       (SELECT n FROM pt)
+UNION ALL SELECT 'patient_repeated_unit_stay',
+       (SELECT COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM patient
+                                          GROUP BY patientunitstayid HAVING COUNT(*) > 1)),
+       (SELECT n FROM pt)
+UNION ALL SELECT 'diagnosis_null_unit_stay',
+       (SELECT COUNT(*) FROM diagnosis WHERE patientunitstayid IS NULL), (SELECT n FROM dt)
+UNION ALL SELECT 'diagnosis_orphan',
+       (SELECT COUNT(*) FROM diagnosis d WHERE d.patientunitstayid IS NOT NULL AND NOT EXISTS
+          (SELECT 1 FROM patient p WHERE p.patientunitstayid = d.patientunitstayid)),
+       (SELECT n FROM dt)
+UNION ALL SELECT 'diagnosis_blank_code',
+       (SELECT COUNT(*) FROM diagnosis WHERE icd9code IS NULL OR icd9code = ''), (SELECT n FROM dt)
+UNION ALL SELECT 'diagnosis_code_list',
+       (SELECT COUNT(*) FROM diagnosis WHERE contains(icd9code, ',')), (SELECT n FROM dt)
+UNION ALL SELECT 'diagnosis_repeated_row',
+       (SELECT n FROM dt) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM diagnosis)),
+       (SELECT n FROM dt)"""
+
+CODE_FREQUENCY_SQL = """
+WITH linked AS (
+  SELECT p.patienthealthsystemstayid, {code} AS code
+  FROM diagnosis d JOIN patient p ON d.patientunitstayid = p.patientunitstayid
+  WHERE d.icd9code <> '')
+SELECT code, COUNT(*) AS diagnoses, COUNT(DISTINCT patienthealthsystemstayid) AS hospital_stays
+FROM linked GROUP BY code"""
