@@ -1,0 +1,99 @@
+"""Queries against their SQL statements, run by DuckDB over the same Parquet tables."""
+
+import datetime
+import math
+
+import duckdb
+import pandas as pd
+import pytest
+
+from comorbid import jobs
+from comorbid.functions.sqltext import render
+from comorbid.operators import analytics, changes, profile, quality
+
+C5, FULL = "char5", "full"
+CASES = {
+    "comorbidity_profile": render(profile.COMORBIDITY_PROFILE_SQL, C5),
+    "comorbidity_profile_full": render(profile.COMORBIDITY_PROFILE_SQL, FULL),
+    "profile_per_hospital_stay": render(profile.PROFILE_PER_HOSPITAL_STAY_SQL, C5),
+    "rollup_stay_flags": render(profile.ROLLUP_STAY_FLAGS_SQL, C5),
+    "stay_indicators": render(profile.STAY_INDICATORS_SQL, C5),
+    "attach_to_patients": render(profile.ATTACH_TO_PATIENTS_SQL, C5),
+    "flag_diagnoses": render(profile.FLAG_DIAGNOSES_SQL, C5),
+    "flag_diagnoses_full": render(profile.FLAG_DIAGNOSES_SQL, FULL),
+    "link_diagnoses": render(profile.LINK_DIAGNOSES_SQL, C5),
+    "chf_stays": render(profile.CHF_STAYS_SQL, C5),
+    "unit_stay_indicators": render(profile.UNIT_STAY_INDICATORS_SQL, C5),
+    "normalize_codes": render(profile.NORMALIZE_CODES_SQL, C5),
+    "normalize_codes_full": render(profile.NORMALIZE_CODES_SQL, FULL),
+    "drop_blank_codes": profile.DROP_BLANK_CODES_SQL,
+    "scan_patient": profile.SCAN_PATIENT_SQL,
+    "scan_diagnosis": profile.SCAN_DIAGNOSIS_SQL,
+    "rebuild_profile": render(profile.COMORBIDITY_PROFILE_SQL, C5),
+    "code_quality_report": quality.CODE_QUALITY_REPORT_SQL,
+    "orphan_diagnoses": quality.ORPHAN_DIAGNOSES_SQL,
+    "stays_without_diagnoses": quality.STAYS_WITHOUT_DIAGNOSES_SQL,
+    "duplicate_diagnoses": quality.DUPLICATE_DIAGNOSES_SQL,
+    "dedup_diagnoses": quality.DEDUP_DIAGNOSES_SQL,
+    "null_hospital_stay_patients": quality.NULL_HOSPITAL_STAY_PATIENTS_SQL,
+    "multi_unit_stays": quality.MULTI_UNIT_STAYS_SQL,
+    "validate_clinical_inputs": quality.VALIDATE_CLINICAL_INPUTS_SQL,
+    "code_frequency": render(quality.CODE_FREQUENCY_SQL, C5),
+    "comorbidity_prevalence": render(analytics.COMORBIDITY_PREVALENCE_SQL, C5),
+    "prevalence_by_hospital": render(analytics.PREVALENCE_BY_HOSPITAL_SQL, C5),
+    "comorbidity_count_distribution": render(analytics.COMORBIDITY_COUNT_DISTRIBUTION_SQL, C5),
+    "mortality_by_comorbidity_count": render(analytics.MORTALITY_BY_COMORBIDITY_COUNT_SQL, C5),
+    "ingest_change_feed": changes.INGEST_CHANGE_FEED_SQL,
+    "apply_diagnosis_changes": changes.APPLY_DIAGNOSIS_CHANGES_SQL,
+    "stream_diagnosis_changes": changes.APPLY_DIAGNOSIS_CHANGES_SQL,
+    "late_change_quarantine": changes.LATE_CHANGE_QUARANTINE_SQL,
+    "change_arrival_lag_daily": changes.CHANGE_ARRIVAL_LAG_DAILY_SQL,
+}
+TABLES = ("patient", "diagnosis", "hospital", "diagnosis_changes")
+
+
+def _norm(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(spark, tables, name):
+    folder, con = tables
+    got = getattr(jobs, name)(spark, folder)
+    expected = con.execute(CASES[name]).fetchall()
+    assert _rows(got.collect()) == _rows(expected)
+
+
+def test_profile_order(spark, sf01):
+    keys = [r[0] for r in jobs.comorbidity_profile(spark, sf01)
+            .select("patienthealthsystemstayid").collect()]
+    nulls = [k for k in keys if k is None]
+    non_null = [k for k in keys if k is not None]
+    assert non_null == sorted(non_null)
+    assert keys[len(non_null):] == nulls
