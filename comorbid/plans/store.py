@@ -134,8 +134,8 @@ def refresh_profile_for_units(spark: SparkSession, patient: DataFrame, diagnosis
     fresh = (comorbidity_profile(stay_patients, stay_diagnoses, mode, ordered=False)
              .withColumn(BUCKET, bucket_of(STAY, buckets)))
     stored = spark.read.parquet(target).where(F.col(BUCKET).isin(hit))
-    kept = stored.join(stays, STAY, "left_anti")
-    replace_buckets(spark, target, kept.unionByName(fresh.select(*kept.columns)))
+    kept = stored.join(stays, STAY, "left_anti").select(*stored.columns)
+    replace_buckets(spark, target, kept.unionByName(fresh.select(*stored.columns)))
     stays.unpersist()
 
 

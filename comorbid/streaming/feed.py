@@ -122,8 +122,8 @@ def merge_winners(spark: SparkSession, winners: DataFrame, table: str,
              .distinct().checkpoint(eager=True))
     fresh = w.select(*DIAGNOSIS_COLUMNS, (F.col("op") == "delete").alias(DELETED),
                      bucket_of(ID, buckets).alias(BUCKET))
-    kept = current.join(ids, ID, "left_anti")
-    replace_buckets(spark, table, kept.unionByName(fresh.select(*kept.columns)))
+    kept = current.join(ids, ID, "left_anti").select(*current.columns)
+    replace_buckets(spark, table, kept.unionByName(fresh.select(*current.columns)))
     w.unpersist()
     return units
 
@@ -246,9 +246,9 @@ def stream_first_onset(changes: DataFrame, patient: DataFrame, target: str, chec
             hit = touched_buckets(keys.select(STAY), STAY, buckets)
             if hit:
                 current = spark.read.parquet(target).where(F.col(BUCKET).isin(hit))
-                kept = current.join(keys, [STAY, "indicator"], "left_anti")
+                kept = current.join(keys, [STAY, "indicator"], "left_anti").select(*current.columns)
                 fresh = updates.withColumn(BUCKET, bucket_of(STAY, buckets))
-                replace_buckets(spark, target, kept.unionByName(fresh.select(*kept.columns)))
+                replace_buckets(spark, target, kept.unionByName(fresh.select(*current.columns)))
         updates.unpersist()
 
     return _start(first_onset_stream(changes, patient), sink, checkpoint, "update",

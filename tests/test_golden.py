@@ -7,6 +7,7 @@ from comorbid.functions.rules import INDICATORS
 from comorbid.operators import profile as P
 from conftest import DIAGNOSIS_DDL, PATIENT_DDL
 
+# All patient and diagnosis rows in this file are made up for the test.
 # raw code, indicators set with five-character codes, indicators set with full codes
 GOLDEN_CODES = [
     ("428.0, I50.9", {"congestive_heart_failure"}, {"congestive_heart_failure"}),
