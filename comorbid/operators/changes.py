@@ -133,18 +133,22 @@ SELECT change_seq, op_n AS op, diagnosisid, patientunitstayid, activeupondischar
        diagnosisoffset, diagnosisstring, icd9code, diagnosispriority, changed_at, arrived_at
 FROM valid"""
 
-APPLY_DIAGNOSIS_CHANGES_SQL = "WITH" + VALID_CHANGES_SQL + """,
+MERGED_DIAGNOSIS_SQL = VALID_CHANGES_SQL + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY diagnosisid
                                ORDER BY changed_at DESC, change_seq DESC) AS r
   FROM valid),
 winners AS (SELECT * FROM ranked WHERE r = 1),
-base AS (SELECT DISTINCT * FROM diagnosis)
-SELECT b.* FROM base b WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.diagnosisid = b.diagnosisid)
-UNION ALL
-SELECT diagnosisid, patientunitstayid, activeupondischarge, diagnosisoffset, diagnosisstring,
-       icd9code, diagnosispriority
-FROM winners WHERE op_n <> 'delete'"""
+base AS (SELECT DISTINCT * FROM diagnosis),
+merged AS (
+  SELECT b.* FROM base b
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.diagnosisid = b.diagnosisid)
+  UNION ALL
+  SELECT diagnosisid, patientunitstayid, activeupondischarge, diagnosisoffset, diagnosisstring,
+         icd9code, diagnosispriority
+  FROM winners WHERE op_n <> 'delete')"""
+
+APPLY_DIAGNOSIS_CHANGES_SQL = "WITH" + MERGED_DIAGNOSIS_SQL + "\nSELECT * FROM merged"
 
 LATE_CHANGE_QUARANTINE_SQL = "WITH" + VALID_CHANGES_SQL + """
 SELECT change_seq, diagnosisid, changed_at, arrived_at,

@@ -23,7 +23,8 @@ from comorbid.operators.changes import (
     valid_changes,
     winning_changes,
 )
-from comorbid.operators.profile import STAY, UNIT, comorbidity_profile
+from comorbid.operators.changes import MERGED_DIAGNOSIS_SQL
+from comorbid.operators.profile import LINKED_SQL, STAY, UNIT, comorbidity_profile
 from comorbid.session import work_dir
 from comorbid.sources.tables import conform
 
@@ -170,3 +171,13 @@ def store_diagnosis_changes(diagnosis: DataFrame, changes: DataFrame, target: st
 def store_late_changes(late: DataFrame, target: str) -> DataFrame:
     late.write.mode("errorifexists").parquet(target)
     return late.sparkSession.read.parquet(target)
+
+
+# ---- SQL statements of the same results (DuckDB dialect, tables as views) ----------------
+# Placeholders are filled by ``comorbid.functions.sqltext.render``.
+
+PROFILE_AFTER_CHANGES_SQL = (
+    "WITH" + MERGED_DIAGNOSIS_SQL + ","
+    + LINKED_SQL.replace("FROM diagnosis d", "FROM merged d") + """
+SELECT p.uniquepid, p.patienthealthsystemstayid, {indicators}
+FROM patient p LEFT JOIN pooled g ON p.patienthealthsystemstayid = g.patienthealthsystemstayid""")

@@ -10,6 +10,7 @@ import pytest
 from comorbid import jobs
 from comorbid.functions.sqltext import render
 from comorbid.operators import analytics, changes, profile, quality
+from comorbid.plans import store
 
 C5, FULL = "char5", "full"
 CASES = {
@@ -47,6 +48,8 @@ CASES = {
     "apply_diagnosis_changes": changes.APPLY_DIAGNOSIS_CHANGES_SQL,
     "stream_diagnosis_changes": changes.APPLY_DIAGNOSIS_CHANGES_SQL,
     "late_change_quarantine": changes.LATE_CHANGE_QUARANTINE_SQL,
+    "incremental_profile_refresh": render(store.PROFILE_AFTER_CHANGES_SQL, C5),
+    "stream_profile_updates": render(store.PROFILE_AFTER_CHANGES_SQL, C5),
     "change_arrival_lag_daily": changes.CHANGE_ARRIVAL_LAG_DAILY_SQL,
 }
 TABLES = ("patient", "diagnosis", "hospital", "diagnosis_changes")
