@@ -52,7 +52,11 @@ def work_dir(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A local-mode
     session without one gets a fresh temporary folder, recorded back into the session.
     """
-    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    d = configured or current
     if d:
         return d.rstrip("/")
     if not _is_local(spark):

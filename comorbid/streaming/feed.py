@@ -44,6 +44,7 @@ from comorbid.plans.store import (
     touched_buckets,
     write_bucketed,
 )
+from comorbid.session import work_dir
 from comorbid.sources.tables import CHANGES_SCHEMA, conform
 
 DELETED = "_deleted"
@@ -110,6 +111,7 @@ def merge_winners(spark: SparkSession, winners: DataFrame, table: str,
     changes (new image).  They are checkpointed before the rewrite, since the old image is
     read from files the rewrite replaces.
     """
+    work_dir(spark)  # checkpoints below need the shared checkpoint folder
     w = winners.select("w.*").persist()
     ids = w.select(ID)
     hit = touched_buckets(ids, ID, buckets)
