@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comorbid.llm import bpe, fingerprints, near_duplicates, quality, sharding, token_files
+from comorbid.llm import bpe, fingerprints, mixing, near_duplicates, pii, quality, sharding, token_files
 from comorbid.llm.common import read_table
 
 SHARDS = 16
@@ -61,3 +61,45 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", fingerprints.as_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+#: Token shares of the mixture.
+MIXTURE = {"good": 0.80, "poor": 0.12, "toxic": 0.08}
+
+
+def domain_model(spark: SparkSession, tables_dir: str) -> mixing.DomainModel:
+    """Classifier of the mixture's domains, fitted on the documents that ``labels`` covers."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
+    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(
+        mixing.sample_labels(labels), "doc_id")
+    return mixing.fit_domains(labelled, list(MIXTURE))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document appears in a mixture with the target shares."""
+    documents = read_table(spark, tables_dir, "documents")
+    return mixing.document_rates(documents, domain_model(spark, tables_dir), list(MIXTURE.values()))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document.
+
+    The counts and ``base_sha256`` cover what the formats of the basic kinds find; ``spans`` also
+    has keys and what context gives away.
+    """
+    found = pii.find_entities(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, (*pii.KINDS, pii.SECRET)))
+    ordered = F.sort_array(F.transform("spans", lambda s: F.struct(
+        F.array_position(kinds, s["kind"]).alias("rank"), s["first"].alias("first"), s["last"].alias("last"),
+        s["kind"].alias("kind"), s["by_format"].alias("by_format"))))
+    found = found.select("doc_id", ordered.alias("spans"))
+    basic = F.filter("spans", lambda s: s["by_format"] & (s["rank"] <= len(pii.KINDS)))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"].cast("string"), s["last"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter(basic, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed(basic), 256).alias("base_sha256"), listed("spans").alias("spans"))
