@@ -67,19 +67,19 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 MIXTURE = {"good": 0.80, "poor": 0.12, "toxic": 0.08}
 
 
-def domain_model(spark: SparkSession, tables_dir: str) -> mixing.DomainModel:
-    """Classifier of the mixture's domains, fitted on the documents that ``labels`` covers."""
+def domain_model(spark: SparkSession, tables_dir: str, domains: list[str]) -> mixing.DomainModel:
+    """Classifier of documents into ``domains``, fitted on the documents that ``labels`` covers."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
     labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(
         mixing.sample_labels(labels), "doc_id")
-    return mixing.fit_domains(labelled, list(MIXTURE))
+    return mixing.fit_domains(labelled, domains)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document appears in a mixture with the target shares."""
     documents = read_table(spark, tables_dir, "documents")
-    return mixing.document_rates(documents, domain_model(spark, tables_dir), list(MIXTURE.values()))
+    return mixing.document_rates(documents, domain_model(spark, tables_dir, list(MIXTURE)), list(MIXTURE.values()))
 
 
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

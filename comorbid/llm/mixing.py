@@ -101,29 +101,31 @@ def fit_rates(weighted: DataFrame, weights: list[float], floor: float = 0.0, bud
     """
     k = len(weights)
     weights = np.array(weights, float) / sum(weights)
-    steps: list[list[float]] = []
-    target, best, kept = None, np.inf, 0
-    while len(steps) < STEPS:
-        p, n, r = F.col("posteriors"), F.col("n_tokens"), F.col("r")
-        rated = weighted.select("n_tokens", "posteriors", rate(p, steps, floor).alias("r"))
-        free = F.when((r > floor) | (F.lit(not steps)), n).otherwise(0)
-        row = rated.agg(*[F.sum(r * n * p[i]) for i in range(k)], *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
+    p, n, r = F.col("posteriors"), F.col("n_tokens"), F.col("r")
+    kept: list[list[float]] = []
+    tried, target, best, scale = kept, None, np.inf, 1.0
+    for _ in range(STEPS):
+        free = F.when((r > floor) | F.lit(not tried), n).otherwise(0)
+        rated = weighted.select("n_tokens", "posteriors", rate(p, tried, floor).alias("r"))
+        row = rated.agg(*[F.sum(r * n * p[i]) for i in range(k)],
+                        *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
         totals = np.array([x or 0.0 for x in row[:k]])
-        gram = np.array([x or 0.0 for x in row[k:]]).reshape(k, k)
         if target is None:
             if not totals.sum():
                 return []
-            present = totals > 1e-9 * totals.sum()
-            target = weights * (budget or max(totals[present & (weights > 0)] / weights[present & (weights > 0)], default=0.0))
-        short = target - totals
-        error = np.abs(short).sum() / target.sum()
+            wanted = (totals > 1e-9 * totals.sum()) & (weights > 0)
+            target = weights * (budget or max(totals[wanted] / weights[wanted]))
+        error = np.linalg.norm(target - totals) / target.sum()
         if error < best - TOLERANCE / 10:
-            best, kept = error, len(steps)
-        if error < TOLERANCE or len(steps) - kept >= 5:
+            kept, best, scale = tried, error, 1.0
+            gram = np.array([x or 0.0 for x in row[k:]]).reshape(k, k)
+            step = np.linalg.solve(gram + 1e-6 * (np.trace(gram) or 1.0) * np.eye(k), target - totals)
+        else:
+            scale /= 4  # the floor made the step too long
+        if best < TOLERANCE or scale < 1e-3:
             break
-        scale = np.trace(gram) / k or 1.0
-        steps.append(np.linalg.solve(gram + 1e-6 * scale * np.eye(k), short).tolist())
-    return steps[:kept]
+        tried = [*kept, (scale * step).tolist()]
+    return kept
 
 
 def document_rates(documents: DataFrame, model: DomainModel, weights: list[float], floor: float = 0.0,

@@ -109,7 +109,10 @@ def judge(documents: DataFrame) -> DataFrame:
 
 def clean(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their failing lines removed and ``n_chars`` counted anew."""
-    kept = judge(documents).where("kept").withColumn("text", F.col("clean_text"))
+    judged = judge(documents)
+    # Generated rather than filtered: a filter would be moved below the statistics and compute them again.
+    passed = F.explode(F.when(F.col("kept"), F.array("clean_text")).otherwise(F.array().cast("array<string>")))
+    kept = judged.withColumn("_passed", passed).withColumn("text", F.col("_passed"))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         kept = kept.withColumn("n_chars", F.length("text").cast(kind))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from comorbid.llm import bpe, mixing, near_duplicates, pii, quality
 from comorbid.llm.common import read_table, stored
-from comorbid.llm.jobs import MIXTURE, domain_model
+from comorbid.llm.jobs import domain_model
+
+#: Token shares of the mixture.  Poor documents have left by then.
+MIXTURE = {"good": 0.9, "toxic": 0.1}
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that domains reach their target shares; none is dropped."""
-    return mixing.mix(docs, domain_model(spark, tables_dir), list(MIXTURE.values()), floor=1.0)
+    return mixing.mix(docs, domain_model(spark, tables_dir, list(MIXTURE)), list(MIXTURE.values()), floor=1.0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
