@@ -9,7 +9,6 @@ DataFrames built in memory.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from comorbid.operators import analytics as A
@@ -400,53 +399,46 @@ def incremental_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 # ---- streaming ----------------------------------------------------------------------------
 
 def _change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return F.read_change_stream(spark, tables_dir, "diagnosis_changes.parquet")
+    """The feed, whether the table is a folder of files or a single file."""
+    return F.read_change_stream(spark, f"{tables_dir}/diagnosis_changes[.]parquet")
 
 
-def stream_diagnosis_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_diagnosis")
-    q = F.stream_diagnosis_changes(_change_stream(spark, tables_dir), _diagnosis_all(spark, tables_dir),
-                                   f"{root}/table", f"{root}/checkpoint")
-    q.awaitTermination()
+# Each streaming job keeps its tables and its progress below ``folder``.  Given the same folder
+# again, it goes on where it stopped; without one it starts anew.
+
+def stream_diagnosis_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_diagnosis")
+    F.stream_diagnosis_changes(_change_stream(spark, tables_dir), _diagnosis_all(spark, tables_dir),
+                               f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return F.read_maintained_diagnosis(spark, f"{root}/table")
 
 
-def stream_profile_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_profile")
+def stream_profile_updates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_profile")
     patient, diagnosis = _patient(spark, tables_dir), _diagnosis_all(spark, tables_dir)
-    S.rebuild_profile(patient, diagnosis, f"{root}/profile", _inputs(tables_dir))
-    q = F.stream_profile_updates(_change_stream(spark, tables_dir), patient, diagnosis,
-                                 f"{root}/table", f"{root}/profile", f"{root}/checkpoint")
-    q.awaitTermination()
-    return S.read_bucketed(spark, f"{root}/profile")
+    if not F.completed(spark, f"{root}/profile"):
+        S.rebuild_profile(patient, diagnosis, f"{root}/profile", _inputs(tables_dir))
+    F.stream_profile_updates(_change_stream(spark, tables_dir), patient, diagnosis,
+                             f"{root}/table", f"{root}/profile", f"{root}/checkpoint").awaitTermination()
+    return S.read_table_at(spark, f"{root}/profile", P.STAY)
 
 
-def stream_hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_hourly")
-    q = F.stream_hourly_change_counts(_change_stream(spark, tables_dir), f"{root}/counts",
-                                      f"{root}/checkpoint")
-    q.awaitTermination()
+def stream_hourly_change_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_hourly")
+    F.stream_hourly_change_counts(_change_stream(spark, tables_dir), f"{root}/counts",
+                                  f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/counts")
 
 
-def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_watermarked")
-    q = F.stream_watermarked_counts(_change_stream(spark, tables_dir), f"{root}/counts",
-                                    f"{root}/checkpoint")
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/counts").drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "window_start timestamp, op string, changes bigint")
-
-
-def stream_first_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_onset")
-    q = F.stream_first_onset(_change_stream(spark, tables_dir), _patient(spark, tables_dir),
-                             f"{root}/onset", f"{root}/checkpoint")
-    q.awaitTermination()
-    try:
-        return S.read_bucketed(spark, f"{root}/onset")
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "patienthealthsystemstayid bigint, indicator string, first_seen timestamp")
+def stream_watermarked_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_watermarked")
+    F.stream_watermarked_counts(_change_stream(spark, tables_dir), f"{root}/counts",
+                                f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/counts").drop(S.VERSION)
+
+
+def stream_first_onset(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_onset")
+    F.stream_first_onset(_change_stream(spark, tables_dir), _patient(spark, tables_dir),
+                         f"{root}/onset", f"{root}/checkpoint").awaitTermination()
+    return F.read_first_onsets(spark, f"{root}/onset")

@@ -87,7 +87,7 @@ def code_form(raw) -> F.Column:
     """The first matching shape of raw code text; only U+0020 counts as a space."""
     return (F.when(raw.isNull(), "null")
             .when(raw == "", "empty")
-            .when(raw.rlike("^[, ]+$"), "no_code")
+            .when(raw.rlike(r"^[, ]+\z"), "no_code")
             .when(raw.startswith(" ") | raw.endswith(" "), "padded")
             .when(raw.contains(","), "list")
             .otherwise("single"))

@@ -1,12 +1,10 @@
-"""Stored results: profile snapshots, full rebuilds and bucket-level incremental updates.
-
-Stored tables are Parquet folders partitioned by a hash bucket of their key
-(``bucket = pmod(xxhash64(key), buckets)``, NULL keys in bucket -1).  A full rebuild
-overwrites the folder.  An incremental update rewrites only the buckets that hold changed
-keys, using Spark's dynamic partition overwrite; the new content of those buckets is first
-checkpointed to the shared checkpoint folder, which cuts its lineage from the files about
-to be replaced.  Rows are only ever replaced, never removed (deletes are kept as tombstone
-rows where a table needs them), so a rewritten bucket is never empty.
+"""Stored results: profile snapshots, full rebuilds and incremental updates.
+
+A stored table is a Parquet folder with a subfolder for each version.  A full rebuild replaces
+the whole folder by version 0.  An update writes just the new rows of the keys that changed, as
+a later version; readers take each key's rows from its newest version.  Files of earlier
+versions are never touched, so an update costs what it changes, and one that stopped halfway is
+repeated by writing its version again.  ``compact`` merges the versions into a new table.
 """
 
 from __future__ import annotations
@@ -25,22 +23,15 @@ from comorbid.operators.changes import (
 )
 from comorbid.operators.changes import MERGED_DIAGNOSIS_SQL
 from comorbid.operators.profile import LINKED_SQL, STAY, UNIT, comorbidity_profile
-from comorbid.session import work_dir
 from comorbid.sources.tables import conform
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+VERSION = "version"
 
 
 class TargetIsInputError(ValueError):
     """The target of a write is one of the job's inputs."""
 
 
-def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    return (F.when(F.col(key).isNull(), F.lit(-1))
-            .otherwise(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))).cast("int"))
-
-
 def _norm(path: str) -> str:
     p = path.rstrip("/")
     if p.startswith("file:"):
@@ -57,32 +48,43 @@ def check_target(target: str, inputs) -> None:
             raise TargetIsInputError(f"target {target!r} overlaps input {i!r}")
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, mode: str = "errorifexists",
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``df`` partitioned by the hash bucket of ``key``.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as version 0; with mode ``overwrite``, nothing of an earlier table remains.
 
-    ``rebalance`` lets AQE split a bucket that holds a hot key and merge small ones.
+    The option keeps that so in sessions that overwrite only the partitions written.
     """
-    out = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
-    out.write.mode(mode).partitionBy(BUCKET).parquet(path)
+    (df.withColumn(VERSION, F.lit(0)).hint("rebalance").write.mode(mode)
+     .option("partitionOverwriteMode", "static").partitionBy(VERSION).parquet(path))
+
 
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write the rows of changed keys as a later version, replacing what a stopped run left of it."""
+    df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
 
+def next_version(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).agg(F.max(VERSION)).first()[0] + 1
 
-def replace_buckets(spark: SparkSession, path: str, new_content: DataFrame) -> None:
-    """Overwrite only the buckets present in ``new_content`` (which carries ``bucket``)."""
-    work_dir(spark)  # make sure a checkpoint folder is set
-    staged = new_content.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+
+def read_table_at(spark: SparkSession, path: str, key: str, before: int | None = None) -> DataFrame:
+    """Each key's rows from its newest version, or its newest one below ``before``.
+
+    Rows without a key exist in version 0 only.
+    """
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(VERSION) < before)
+    later = rows.where(F.col(VERSION) > 0)
+    newest = later.groupBy(key).agg(F.max(VERSION).alias("_newest"))
+    base = rows.where(F.col(VERSION) == 0).join(newest, key, "left_anti")
+    current = later.join(newest, key).where(F.col(VERSION) == F.col("_newest")).drop("_newest")
+    return base.unionByName(current).select(*[c for c in rows.columns if c != VERSION])
 
 
-def touched_buckets(keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """The bucket numbers of the given keys (at most ``buckets`` + 1 values)."""
-    rows = keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()
-    return sorted(r[BUCKET] for r in rows)
+def compact(spark: SparkSession, path: str, key: str, target: str) -> None:
+    """Write the newest rows of a stored table as a new table at ``target``."""
+    check_target(target, [path])
+    write_table(read_table_at(spark, path, key), target)
 
 
 # ---- the comorbidity profile --------------------------------------------------------------
@@ -95,8 +97,8 @@ def materialize_profile(patient: DataFrame, diagnosis: DataFrame, target: str,
     """
     check_target(target, inputs)
     profile = comorbidity_profile(patient, diagnosis, mode, ordered=False)
-    write_bucketed(profile, target, STAY, mode="errorifexists")
-    return read_bucketed(patient.sparkSession, target)
+    write_table(profile, target)
+    return read_table_at(patient.sparkSession, target, STAY)
 
 
 def rebuild_profile(patient: DataFrame, diagnosis: DataFrame, target: str,
@@ -110,34 +112,21 @@ def rebuild_profile(patient: DataFrame, diagnosis: DataFrame, target: str,
     conform(patient, "patient", ["patientunitstayid", "patienthealthsystemstayid", "uniquepid"])
     conform(diagnosis, "diagnosis", ["patientunitstayid", "icd9code"])
     profile = comorbidity_profile(patient, diagnosis, mode, ordered=False)
-    write_bucketed(profile, target, STAY, mode="overwrite")
-    return read_bucketed(patient.sparkSession, target)
+    write_table(profile, target, mode="overwrite")
+    return read_table_at(patient.sparkSession, target, STAY)
 
 
-def refresh_profile_for_units(spark: SparkSession, patient: DataFrame, diagnosis: DataFrame,
-                              units: DataFrame, target: str, mode: str = "char5",
-                              buckets: int = DEFAULT_BUCKETS) -> None:
-    """Recompute the stored profile rows of the hospital stays of the given unit stays.
+def refresh_profile_for_units(patient: DataFrame, diagnosis: DataFrame, units: DataFrame,
+                              target: str, version: int, mode: str = "char5") -> None:
+    """Compute the profile of the hospital stays of ``units`` anew and store it as ``version``.
 
-    Only buckets holding an affected hospital stay are rewritten; inside them, rows of
-    other stays are carried over unchanged.
+    Stored rows of other hospital stays are not rewritten.
     """
     stays = (patient.select(UNIT, STAY).join(units, UNIT)
              .where(F.col(STAY).isNotNull()).select(STAY).distinct())
-    stays = stays.persist()
-    hit = touched_buckets(stays, STAY, buckets)
-    if not hit:
-        stays.unpersist()
-        return
     stay_patients = patient.join(stays, STAY, "left_semi")
-    stay_units = stay_patients.select(UNIT).distinct()
-    stay_diagnoses = diagnosis.join(stay_units, UNIT, "left_semi")
-    fresh = (comorbidity_profile(stay_patients, stay_diagnoses, mode, ordered=False)
-             .withColumn(BUCKET, bucket_of(STAY, buckets)))
-    stored = spark.read.parquet(target).where(F.col(BUCKET).isin(hit))
-    kept = stored.join(stays, STAY, "left_anti").select(*stored.columns)
-    replace_buckets(spark, target, kept.unionByName(fresh.select(*stored.columns)))
-    stays.unpersist()
+    stay_diagnoses = diagnosis.join(stay_patients.select(UNIT).distinct(), UNIT, "left_semi")
+    write_version(comorbidity_profile(stay_patients, stay_diagnoses, mode, ordered=False), target, version)
 
 
 def incremental_profile_refresh(patient: DataFrame, diagnosis: DataFrame, changes: DataFrame,
@@ -156,8 +145,8 @@ def incremental_profile_refresh(patient: DataFrame, diagnosis: DataFrame, change
     merged.write.mode("overwrite").parquet(merged_target)
     merged = conform(spark.read.parquet(merged_target), "diagnosis")
     units = affected_unit_stays(diagnosis, valid)
-    refresh_profile_for_units(spark, patient, merged, units, target, mode)
-    return read_bucketed(spark, target)
+    refresh_profile_for_units(patient, merged, units, target, next_version(spark, target), mode)
+    return read_table_at(spark, target, STAY)
 
 
 def store_diagnosis_changes(diagnosis: DataFrame, changes: DataFrame, target: str,

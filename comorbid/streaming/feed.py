@@ -5,61 +5,62 @@ new arrivals).  Every job keeps its progress and operator state in a checkpoint
 a stopped job restarts where it left off, and every sink is idempotent per micro-batch, so
 a batch replayed after a failure leaves the same result.
 
-* ``stream_diagnosis_changes``: a stateful ``max_by`` aggregate keeps, per diagnosis, the
-  winning change so far (latest ``changed_at``, ties to the larger ``change_seq``); each
-  batch's updated winners are merged into a maintained diagnosis table.  Picking a winner
-  is order-free and idempotent, so late rows are never dropped and repeated deliveries of
-  a change change nothing.
+* ``stream_diagnosis_changes``: each batch's latest change per diagnosis is compared with the
+  change that the maintained table holds for it, and stored if it is newer (later
+  ``changed_at``, ties to the larger ``change_seq``).  The table itself is the state, so late
+  rows are never dropped, repeated deliveries change nothing and no operator state grows.
 * ``stream_profile_updates``: the same merge, then the stored profile rows of the hospital
-  stays touched by the batch are recomputed.
-* ``stream_hourly_change_counts``: per event-time hour and operation, distinct changes,
-  late arrivals included (no event-time watermark; duplicates dropped by ``change_seq``
-  within a watermark on arrival time).
+  stays touched by the batch are computed anew.
+* ``stream_hourly_change_counts``: per event-time hour and operation, distinct changes, however
+  late they arrive.  Exact counts need every ``change_seq`` seen so far; it is kept in the
+  query's state, one number per change.
 * ``stream_watermarked_counts``: the same counts with a two-hour event-time watermark;
   windows are emitted once closed and later changes are dropped.
 * ``stream_first_onset``: per hospital stay and indicator, the earliest event time of an
   insert or update whose code feeds the indicator.
 
-Maintained tables are bucketed Parquet folders (see ``comorbid.plans.store``); a batch
-rewrites only the buckets it touches.
+Maintained tables hold a version for each batch (see ``comorbid.plans.store``).  A batch reads
+only earlier versions, so a batch repeated after a stop finds what it found the first time.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comorbid.functions.classify import fed_indicator_names, flag_mask
 from comorbid.functions.codes import char5_code, is_usable_code
-from comorbid.operators.changes import CHANGE_COLUMNS, DIAGNOSIS_COLUMNS, is_valid_change, normalized_op
+from comorbid.operators.changes import (
+    DIAGNOSIS_COLUMNS,
+    is_valid_change,
+    normalized_op,
+    valid_changes,
+    winning_changes,
+)
 from comorbid.operators.profile import STAY, UNIT
 from comorbid.plans.store import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
+    VERSION,
+    read_table_at,
     refresh_profile_for_units,
-    replace_buckets,
-    touched_buckets,
-    write_bucketed,
+    write_table,
+    write_version,
 )
-from comorbid.session import work_dir
 from comorbid.sources.tables import CHANGES_SCHEMA, conform
 
 DELETED = "_deleted"
 ID = "diagnosisid"
+#: When the change behind a maintained row happened; NULL for rows that no change has touched.
+_ORDER = ("changed_at", "change_seq")
 
 
-def read_change_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def read_change_stream(spark: SparkSession, files: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed as a stream: every Parquet file in ``folder`` matching ``file_glob``."""
+    """The change feed as a stream of Parquet files: those in a folder, or matching a pattern."""
     reader = spark.readStream.schema(CHANGES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def valid_change_stream(changes: DataFrame) -> DataFrame:
@@ -67,67 +68,46 @@ def valid_change_stream(changes: DataFrame) -> DataFrame:
     return changes.where(is_valid_change()).withColumn("op", normalized_op())
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def completed(spark: SparkSession, path: str) -> bool:
+    """True if a write to ``path`` has been completed."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
 
-def read_maintained_diagnosis(spark: SparkSession, table: str) -> DataFrame:
+def read_maintained_diagnosis(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The maintained diagnosis table without its delete markers."""
-    rows = spark.read.parquet(table)
+    rows = read_table_at(spark, table, ID, before)
     return rows.where(~F.col(DELETED)).select(*DIAGNOSIS_COLUMNS)
 
 
-def init_maintained_diagnosis(diagnosis: DataFrame, table: str,
-                              buckets: int = DEFAULT_BUCKETS) -> None:
+def init_maintained_diagnosis(diagnosis: DataFrame, table: str) -> None:
     """Write the starting diagnosis table once (repeated copies kept once).
 
     Skipped when the table was already committed, so a restarted job keeps its progress.
     """
-    spark = diagnosis.sparkSession
-    if _committed(spark, table):
-        return
-    base = (conform(diagnosis, "diagnosis").dropDuplicates([ID])
-            .withColumn(DELETED, F.lit(False)))
-    write_bucketed(base, table, ID, mode="overwrite", buckets=buckets)
-
-
-def winners_stream(changes: DataFrame) -> DataFrame:
-    """Streaming aggregate: per diagnosis, the winning valid change seen so far."""
-    image = F.struct(*[F.col(c) for c in CHANGE_COLUMNS])
-    order = F.struct(F.col("changed_at"), F.col("change_seq"))
-    return (valid_change_stream(changes).groupBy(ID)
-            .agg(F.max_by(image, order).alias("w")))
+    if not completed(diagnosis.sparkSession, table):
+        base = conform(diagnosis, "diagnosis").dropDuplicates([ID])
+        write_table(base.select(*DIAGNOSIS_COLUMNS, F.lit(False).alias(DELETED),
+                                F.lit(None).cast("timestamp").alias(_ORDER[0]),
+                                F.lit(None).cast("bigint").alias(_ORDER[1])), table, mode="overwrite")
 
 
-def merge_winners(spark: SparkSession, winners: DataFrame, table: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Apply winning changes to the maintained table; return the unit stays they touch.
+def merge_changes(batch: DataFrame, table: str, version: int) -> DataFrame:
+    """Store the changes of a batch that are newer than the table's; return the unit stays they touch.
 
-    Touched unit stays are those on the replaced rows (old image) and on the winning
-    changes (new image).  They are checkpointed before the rewrite, since the old image is
-    read from files the rewrite replaces.
+    Touched unit stays are those on the replaced rows (old image) and on the changes (new
+    image).  Both are found in versions that the batch does not write.
     """
-    work_dir(spark)  # checkpoints below need the shared checkpoint folder
-    w = winners.select("w.*").persist()
-    ids = w.select(ID)
-    hit = touched_buckets(ids, ID, buckets)
-    if not hit:
-        w.unpersist()
-        return spark.createDataFrame([], f"{UNIT} bigint")
-    current = spark.read.parquet(table).where(F.col(BUCKET).isin(hit))
-    old_units = (current.join(ids, ID, "left_semi").where(~F.col(DELETED)).select(UNIT))
-    units = (old_units.unionByName(w.select(UNIT)).where(F.col(UNIT).isNotNull())
-             .distinct().checkpoint(eager=True))
-    fresh = w.select(*DIAGNOSIS_COLUMNS, (F.col("op") == "delete").alias(DELETED),
-                     bucket_of(ID, buckets).alias(BUCKET))
-    kept = current.join(ids, ID, "left_anti").select(*current.columns)
-    replace_buckets(spark, table, kept.unionByName(fresh.select(*current.columns)))
-    w.unpersist()
-    return units
+    spark = batch.sparkSession
+    latest = winning_changes(valid_changes(batch))
+    held = read_table_at(spark, table, ID, before=version).select(
+        ID, F.struct(*_ORDER).alias("_held"), F.when(~F.col(DELETED), F.col(UNIT)).alias("_old_unit"))
+    newer = latest.join(held, ID, "left").where(
+        F.col(f"_held.{_ORDER[0]}").isNull() | (F.struct(*_ORDER) > F.col("_held")))
+    write_version(newer.select(*DIAGNOSIS_COLUMNS, (F.col("op") == "delete").alias(DELETED), *_ORDER),
+                  table, version)
+    return (newer.select(F.explode(F.array(UNIT, "_old_unit")).alias(UNIT))
+            .where(F.col(UNIT).isNotNull()).distinct())
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool,
@@ -142,48 +122,41 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool,
 
 
 def stream_diagnosis_changes(changes: DataFrame, diagnosis: DataFrame, table: str,
-                             checkpoint: str, available_now: bool = True,
-                             buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` equal to the diagnosis table with every streamed change applied."""
-    spark = diagnosis.sparkSession
-    init_maintained_diagnosis(diagnosis, table, buckets)
+    init_maintained_diagnosis(diagnosis, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_winners(spark, batch, table, buckets)
+        merge_changes(batch, table, batch_id + 1)
 
-    return _start(winners_stream(changes), sink, checkpoint, "update", available_now, None)
+    return _start(changes, sink, checkpoint, "append", available_now, None)
 
 
 def stream_profile_updates(changes: DataFrame, patient: DataFrame, diagnosis: DataFrame,
                            table: str, profile: str, checkpoint: str,
-                           available_now: bool = True,
-                           buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Merge streamed changes into ``table`` and refresh the touched rows of ``profile``.
 
     ``profile`` must hold a stored profile built over ``patient`` and ``diagnosis`` (see
     ``comorbid.plans.store.rebuild_profile``).
     """
-    spark = diagnosis.sparkSession
-    init_maintained_diagnosis(diagnosis, table, buckets)
+    init_maintained_diagnosis(diagnosis, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        units = merge_winners(spark, batch, table, buckets)
-        current = read_maintained_diagnosis(spark, table)
-        refresh_profile_for_units(spark, patient, current, units, profile)
+        version = batch_id + 1
+        units = merge_changes(batch, table, version)
+        current = read_maintained_diagnosis(batch.sparkSession, table, before=version + 1)
+        refresh_profile_for_units(patient, current, units, profile, version)
 
-    return _start(winners_stream(changes), sink, checkpoint, "update", available_now, None)
+    return _start(changes, sink, checkpoint, "append", available_now, None)
 
 
 def hourly_counts(changes: DataFrame, watermark: str | None) -> DataFrame:
     valid = valid_change_stream(changes)
     if watermark:
-        valid = valid.withWatermark("changed_at", watermark)
+        deduped = valid.withWatermark("changed_at", watermark).dropDuplicatesWithinWatermark(["change_seq"])
     else:
-        valid = valid.withWatermark("arrived_at", "1 day")
-    deduped = valid.dropDuplicatesWithinWatermark(["change_seq"])
+        deduped = valid.dropDuplicates(["change_seq"])
     return (deduped.groupBy(F.window("changed_at", "1 hour"), "op")
             .agg(F.count(F.lit(1)).alias("changes"))
             .select(F.col("window.start").alias("window_start"), "op", "changes"))
@@ -191,11 +164,10 @@ def hourly_counts(changes: DataFrame, watermark: str | None) -> DataFrame:
 
 def stream_hourly_change_counts(changes: DataFrame, target: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
-    """Hourly event-time counts, late arrivals included; ``target`` holds the full result.
+    """Hourly event-time counts; ``target`` holds the full result.
 
-    Deliveries of one ``change_seq`` are identical, arrival time included, so duplicates are
-    dropped within a one-day watermark on ``arrived_at``; windows on ``changed_at`` are never
-    closed, so a change arriving days late still counts.
+    Windows are never closed and repeated deliveries are recognised however far apart they are,
+    so a change counts once, whenever it arrives.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -208,50 +180,47 @@ def stream_watermarked_counts(changes: DataFrame, target: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Hourly counts emitted once the event-time watermark passes; later rows are dropped.
 
-    Each batch's closed windows land in their own ``batch_id`` partition, overwritten if
-    the batch is replayed, so the result never double counts.
+    Each batch's closed windows are a version of ``target``, replaced if the batch is
+    repeated, so the result never double counts.
     """
+    counts = hourly_counts(changes, watermark)
+    _start_empty(counts, target)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+        write_version(batch, target, batch_id + 1)
+
+    return _start(counts, sink, checkpoint, "append", available_now, None)
 
-    return _start(hourly_counts(changes, watermark), sink, checkpoint, "append",
-                  available_now, None)
 
+def _start_empty(like: DataFrame, target: str) -> None:
+    """Give ``target`` its columns, so that it can be read before a batch has rows."""
+    path = f"{target}/{VERSION}=0"
+    if not completed(like.sparkSession, path):
+        like.sparkSession.createDataFrame([], like.schema).write.mode("overwrite").parquet(path)
 
-def first_onset_stream(changes: DataFrame, patient: DataFrame) -> DataFrame:
-    """Streaming aggregate: earliest feeding change per (hospital stay, indicator)."""
-    valid = valid_change_stream(changes).where(F.col("op").isin("insert", "update"))
-    coded = (valid.where(is_usable_code(F.col("icd9code")))
-             .select(UNIT, "changed_at", flag_mask(char5_code(F.col("icd9code"))).alias("m"))
-             .where(F.col("m") != 0))
+
+def first_onsets(changes: DataFrame, patient: DataFrame) -> DataFrame:
+    """Earliest feeding change per hospital stay and indicator; codes are classified once each."""
+    fed = valid_changes(changes).where(F.col("op").isin("insert", "update") & is_usable_code(F.col("icd9code")))
+    codes = (fed.select("icd9code").distinct()
+             .select("icd9code", flag_mask(char5_code(F.col("icd9code"))).alias("m")).where(F.col("m") != 0))
     stays = patient.select(UNIT, STAY).where(F.col(STAY).isNotNull())
-    fed = coded.join(stays, UNIT).select(
-        STAY, "changed_at", F.explode(fed_indicator_names(F.col("m"))).alias("indicator"))
-    return fed.groupBy(STAY, "indicator").agg(F.min("changed_at").alias("first_seen"))
+    return (fed.select(UNIT, "changed_at", "icd9code").join(codes, "icd9code").join(stays, UNIT)
+            .select(STAY, "changed_at", F.explode(fed_indicator_names(F.col("m"))).alias("indicator"))
+            .groupBy(STAY, "indicator").agg(F.min("changed_at").alias("first_seen")))
+
+
+def read_first_onsets(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).groupBy(STAY, "indicator").agg(F.min("first_seen").alias("first_seen"))
 
 
 def stream_first_onset(changes: DataFrame, patient: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True,
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Maintain ``target`` with the first feeding event time per stay and indicator."""
+                       available_now: bool = True) -> StreamingQuery:
+    """Add each batch's first feeding event times to ``target``; ``read_first_onsets`` reads it."""
     spark = patient.sparkSession
+    _start_empty(first_onsets(spark.createDataFrame([], CHANGES_SCHEMA), patient), target)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        updates = batch.persist()
-        keys = updates.select(STAY, "indicator")
-        if not _committed(spark, target):
-            write_bucketed(updates, target, STAY, mode="overwrite", buckets=buckets)
-        else:
-            hit = touched_buckets(keys.select(STAY), STAY, buckets)
-            if hit:
-                current = spark.read.parquet(target).where(F.col(BUCKET).isin(hit))
-                kept = current.join(keys, [STAY, "indicator"], "left_anti").select(*current.columns)
-                fresh = updates.withColumn(BUCKET, bucket_of(STAY, buckets))
-                replace_buckets(spark, target, kept.unionByName(fresh.select(*current.columns)))
-        updates.unpersist()
-
-    return _start(first_onset_stream(changes, patient), sink, checkpoint, "update",
-                  available_now, None)
+        write_version(first_onsets(batch, patient), target, batch_id + 1)
+
+    return _start(changes, sink, checkpoint, "append", available_now, None)

@@ -1,8 +1,13 @@
 """Stored profiles, incremental refresh and streaming jobs, checked against batch results."""
 
+import os
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from comorbid import jobs
 from comorbid.operators import changes as C
 from comorbid.operators import profile as P
 from comorbid.plans import store as S
@@ -29,13 +34,90 @@ def test_rebuild_is_repeatable_and_replaces(spark, inputs, scratch):
     assert _bag(S.rebuild_profile(patient, diagnosis, target, [folder])) == expected
 
 
+def test_rebuild_from_fewer_rows_leaves_only_theirs(spark, inputs, scratch):
+    folder, patient, diagnosis, _ = inputs
+    target, fewer = f"{scratch}/profile", patient.limit(5).persist()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        S.rebuild_profile(patient, diagnosis, target, [folder])
+        assert S.rebuild_profile(fewer, diagnosis, target, [folder]).count() == 5
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        fewer.unpersist()
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_update_writes_only_affected_stays(spark, inputs, scratch):
+    folder, patient, diagnosis, changes = inputs
+    target = f"{scratch}/profile"
+    S.rebuild_profile(patient, diagnosis, target, [folder])
+    before = _files(target)
+    one = C.valid_changes(changes).join(patient.where(f"{P.STAY} is not null"), P.UNIT, "left_semi").select(*changes.columns).limit(1)
+    one = spark.createDataFrame(one.collect(), changes.schema)
+    got = S.incremental_profile_refresh(patient, diagnosis, one, target, f"{scratch}/merged", [folder])
+    assert before.items() <= _files(target).items()
+    stays = patient.join(C.affected_unit_stays(diagnosis, one), P.UNIT).select(P.STAY).distinct()
+    written = spark.read.parquet(f"{target}/version=1").select(P.STAY).distinct()
+    assert _bag(written) == _bag(stays)
+    assert _bag(got) == _bag(P.comorbidity_profile(patient, C.apply_diagnosis_changes(diagnosis, one)))
+    S.compact(spark, target, P.STAY, f"{scratch}/compact")
+    assert _bag(S.read_table_at(spark, f"{scratch}/compact", P.STAY)) == _bag(got)
+
+
+def test_profile_stream_stopped_between_merge_and_refresh(spark, inputs, scratch, monkeypatch):
+    folder, patient, diagnosis, changes = inputs
+    parts = _split_feed(spark, changes, f"{scratch}/parts", 2)
+    _stage(spark, parts, f"{scratch}/incoming", 2)
+    args = (patient, diagnosis, f"{scratch}/table", f"{scratch}/profile", f"{scratch}/ckpt")
+    S.rebuild_profile(patient, diagnosis, f"{scratch}/profile", [folder])
+
+    def run():
+        source = feed.read_change_stream(spark, f"{scratch}/incoming/*", max_files_per_trigger=1)
+        feed.stream_profile_updates(source, *args).awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the refresh")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feed, "refresh_profile_for_units", stop)
+        with pytest.raises(Exception, match="stopped before the refresh"):
+            run()
+    run()
+    merged = C.apply_diagnosis_changes(diagnosis, changes)
+    assert _bag(S.read_table_at(spark, f"{scratch}/profile", P.STAY)) == _bag(P.comorbidity_profile(patient, merged))
+
+
+def test_streams_read_a_folder_like_a_file(spark, inputs, scratch):
+    """One file, or many with the newest read first, give the same results."""
+    folder, patient, diagnosis, changes = inputs
+    tables = Path(scratch, "tables")
+    tables.mkdir()
+    for name in ("patient", "diagnosis"):
+        (tables / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    parts = _split_feed(spark, changes, f"{scratch}/parts", 4)
+    (tables / "diagnosis_changes.parquet").mkdir()
+    for age, part in enumerate(parts):
+        file = next(Path(part).glob("*.parquet"))
+        moved = shutil.copy(file, tables / "diagnosis_changes.parquet" / f"part-{age}.parquet")
+        os.utime(moved, (1_700_000_000 - age * 1000,) * 2)
+    for job in (jobs.stream_hourly_change_counts, jobs.stream_first_onset, jobs.stream_diagnosis_changes):
+        assert _bag(job(spark, str(tables))) == _bag(job(spark, folder)), job.__name__
+    assert jobs.stream_watermarked_counts(spark, str(tables)).count() > 0
+    again = f"{scratch}/again"
+    first = _bag(jobs.stream_hourly_change_counts(spark, str(tables), again))
+    assert _bag(jobs.stream_hourly_change_counts(spark, str(tables), again)) == first
+
+
 def test_snapshot_is_fixed_and_target_must_not_be_input(spark, inputs, scratch):
     folder, patient, diagnosis, _ = inputs
     snap = S.materialize_profile(patient, diagnosis, f"{scratch}/snap", [folder])
     before = _bag(snap)
     fewer = diagnosis.where(F.col("diagnosisid") % 2 == 0)  # a changed input for the check
     P.comorbidity_profile(patient, fewer).count()
-    assert _bag(S.read_bucketed(spark, f"{scratch}/snap")) == before
+    assert _bag(S.read_table_at(spark, f"{scratch}/snap", P.STAY)) == before
     with pytest.raises(S.TargetIsInputError):
         S.rebuild_profile(patient, diagnosis, f"{folder}/patient.parquet", [f"{folder}/patient.parquet"])
 
@@ -79,7 +161,7 @@ def test_stream_merge_survives_restart(spark, inputs, scratch):
     feed.stream_profile_updates(src, patient, diagnosis, table, profile, ckpt).awaitTermination()
     merged = C.apply_diagnosis_changes(diagnosis, changes)
     assert _bag(feed.read_maintained_diagnosis(spark, table)) == _bag(merged)
-    assert _bag(S.read_bucketed(spark, profile)) == _bag(P.comorbidity_profile(patient, merged))
+    assert _bag(S.read_table_at(spark, profile, P.STAY)) == _bag(P.comorbidity_profile(patient, merged))
 
 
 def test_stream_hourly_counts_match_batch(spark, inputs, scratch):
