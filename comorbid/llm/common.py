@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 
 from comorbid.session import run_dir
 
-#: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comorbid.llm import bpe, fingerprints, mixing, near_duplicates, pii, quality, sharding, token_files
+from comorbid.llm import bpe, fingerprints, mixing, near_duplicates, pii, quality, repeats, sharding, token_files
 from comorbid.llm.common import read_table
 
 SHARDS = 16
@@ -103,3 +103,9 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter(basic, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed(basic), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document, those removed as repeated passages, and a digest of the rest."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.llm.common import WHITE_SPACE, words_of
+from comorbid.llm.common import words_of
 
 #: Characters that ordinary prose hardly uses.
 SYMBOLS = "#*$%&|<>"
@@ -35,12 +35,12 @@ MAX_LOST = 0.5
 
 
 def _occurrences(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    return F.regexp_count(text, F.lit(f"[{characters}]"))
 
 
 def line_passes(line: Column) -> Column:
     """False for lines of menus, stray marks and notices; blank lines pass."""
-    words = F.size(F.split(F.trim(line), " +"))
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     menu = _occurrences(line, NAVIGATION) >= F.greatest(F.lit(2), words * MARKS_PER_WORD)
     marks = _occurrences(line, SYMBOLS) + F.regexp_count(line, F.lit("[!?]{2,}"))
     noisy = marks >= F.greatest(F.lit(2), words * MARKS_PER_WORD)
@@ -79,10 +79,10 @@ def judge(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     out = documents.withColumns({"_words": words_of(text), "_lines": F.split(text, "\n", -1)})
-    worded = F.filter("_lines", lambda x: F.length(F.translate(x, WHITE_SPACE, "")) > 0)
+    worded = F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.translate(text, WHITE_SPACE, "")).cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _occurrences(text, SYMBOLS).cast("long"),
         "clean_text": F.array_join(F.filter("_lines", line_passes), "\n"),
         "_worded": worded,
