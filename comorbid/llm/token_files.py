@@ -135,6 +135,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once and kept, which gives the same ids as encoding the text.
+    The tokenizer must ignore case; only its special tokens, written ``<|name|>``, may not.
     """
 
     def __init__(self, definition: str):
@@ -142,15 +143,33 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.seen = Tokenizer.from_str(definition), {}
+        self.mark = self._ids("|")[0]
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
 
+    def _learn(self, words: list[bytes], between: str) -> None:
+        """Encode words as one text, which is faster; the mark between them has an id of its own."""
+        if not words:
+            return
+        ids = self._ids(between.join(w.decode() for w in words))
+        cuts = np.flatnonzero(ids == self.mark) if between else ids[:0]
+        raw, first = ids.tobytes(), 0
+        for word, cut in zip(words, [*(4 * cuts).tolist(), len(raw)]):
+            self.seen[word] = raw[first:cut]
+            first = cut + 4
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").encode().split() for t in texts]
+        raw = [(t or "").encode() for t in texts]
+        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
         if len(self.seen) > CACHED_WORDS:
             self.seen = {}
-        fresh = list(set().union(*split) - self.seen.keys())
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
-            self.seen[word] = np.array(found.ids, "<u4").tobytes()
+        fresh = set().union(*split) - self.seen.keys()
+        self._learn([w for w in fresh if b"|" not in w], " | ")
+        for word in fresh:
+            if b"|" in word:
+                self._learn([word], "")
         seen = self.seen
         return [np.frombuffer(b"".join([seen[w] for w in words]), "<u4") for words in split]
 
