@@ -150,5 +150,7 @@ def mix(documents: DataFrame, model: DomainModel, weights: list[float], floor: f
     steps = fit_rates(stored(model.posteriors(words).drop("text"), "posteriors"), weights, floor, budget)
     r = rate(F.col("_p"), steps, floor)
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in documents.columns]), F.lit(1 << 20)) / (1 << 20)
-    copies = model.posteriors(documents, "_p").withColumn("_n", F.floor(r + draw).cast("int"))
+    # Generated as a row of its own, or the classifier would run again for every step of the rate.
+    scored = model.posteriors(documents, "_scored").withColumn("_p", F.explode(F.array("_scored")))
+    copies = scored.withColumn("_n", F.floor(r + draw).cast("int"))
     return copies.select(*documents.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy")).drop("_copy")
