@@ -195,7 +195,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     roots = connected_components(links(distinct.select("fp"), max_distance))
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "least", F.coalesce("root", "fp").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Stored, so that the join may split the rows of a very large group.
+    groups = stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "groups")
     named = rooted.select("fp", "root").join(groups, "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
