@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.llm.common import stored, words_of
+from comorbid.llm.common import free_name, stored, words_of
 
 #: Labelled documents that the classifier is fitted on, about; more are sampled down to this.
 MAX_LABELLED = 20_000
@@ -146,11 +146,10 @@ def mix(documents: DataFrame, model: DomainModel, weights: list[float], floor: f
 
     With a floor of one, no document is dropped.
     """
-    words = documents.select("text", F.size(words_of(F.col("text"))).cast("long").alias("n_tokens"))
-    steps = fit_rates(stored(model.posteriors(words).drop("text"), "posteriors"), weights, floor, budget)
-    r = rate(F.col("_p"), steps, floor)
+    p, n = free_name(documents, "posteriors"), free_name(documents, "n_tokens")
+    scored = stored(model.posteriors(documents.withColumn(n, F.size(words_of(F.col("text"))).cast("long")), p), "posteriors")
+    steps = fit_rates(scored.select(F.col(n).alias("n_tokens"), F.col(p).alias("posteriors")), weights, floor, budget)
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in documents.columns]), F.lit(1 << 20)) / (1 << 20)
-    # Generated as a row of its own, or the classifier would run again for every step of the rate.
-    scored = model.posteriors(documents, "_scored").withColumn("_p", F.explode(F.array("_scored")))
-    copies = scored.withColumn("_n", F.floor(r + draw).cast("int"))
-    return copies.select(*documents.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy")).drop("_copy")
+    copies = F.array_repeat(F.lit(0), F.floor(rate(F.col(p), steps, floor) + draw).cast("int"))
+    copy = free_name(documents, "copy")
+    return scored.select(*documents.columns, F.explode(copies).alias(copy)).drop(copy)
