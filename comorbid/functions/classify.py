@@ -51,11 +51,6 @@ def flag_condition(code: Column, flag: str) -> Column:
     return reduce(lambda a, b: a | b, parts)
 
 
-def flag_column(code: Column, flag: str) -> Column:
-    """1 when the code sets the flag, NULL otherwise (never 0)."""
-    return F.when(flag_condition(code, flag), F.lit(1))
-
-
 def flag_mask(code: Column) -> Column:
     """Packed bigint of all 41 flags set by the code; 0 when it sets none."""
     bits = [
@@ -89,23 +84,6 @@ def indicator_columns_from_mask(mask: Column) -> list[Column]:
             for name, feeders, cleared in INDICATOR_RULES]
 
 
-def mask_from_flag_columns() -> Column:
-    """Pack 41 existing 1/NULL flag columns (named as in the rule set) into a mask."""
-    bits = [F.when(F.col(f) == 1, F.lit(FLAG_BIT[f])).otherwise(F.lit(0)).cast("bigint")
-            for f in FLAGS]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
-def feeding_mask(feeders) -> int:
-    """Bits of the flags that feed an indicator, hierarchies ignored."""
-    return flags_bits(feeders)
-
-
-def arm_hit_columns(code: Column) -> list[Column]:
-    """One 0/1 column per rule arm, in rule order, for arm-level statistics."""
-    return [F.when(arm_condition(code, a), F.lit(1)).otherwise(F.lit(0)) for a in ARMS]
-
-
 def flag_names_from_mask(mask: Column) -> Column:
     """Array of the names of the flags set in the mask, in rule order."""
     return F.array_compact(F.array(*[F.when(mask_has(mask, FLAG_BIT[f]), F.lit(f)) for f in FLAGS]))

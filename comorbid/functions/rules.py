@@ -163,7 +163,6 @@ def parse_arm(flag: str, text: str) -> Arm:
 
 
 FLAGS: tuple[str, ...] = tuple(name for name, _, _ in FLAG_RULES)
-FLAG_MEANINGS: dict[str, str] = {name: meaning for name, meaning, _ in FLAG_RULES}
 ARMS: tuple[Arm, ...] = tuple(
     parse_arm(name, text) for name, _, codes in FLAG_RULES for text in codes.split(", ")
 )
@@ -187,13 +186,3 @@ def flags_bits(flags) -> int:
 def flags_of_code(code: str | None) -> list[str]:
     """Plain-Python classification of one normalised code (for tests and small lookups)."""
     return [f for f in FLAGS if any(a.matches(code) for a in ARMS_BY_FLAG[f])]
-
-
-def indicators_of_flags(flags) -> dict[str, int]:
-    """Plain-Python merge and hierarchy step for one pooled set of flags."""
-    present = set(flags)
-    out = {}
-    for name, feeders, cleared_by in INDICATOR_RULES:
-        on = any(f in present for f in feeders) and not (cleared_by and cleared_by in present)
-        out[name] = int(on)
-    return out

@@ -295,7 +295,7 @@ def approx_persons_by_indicator(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def sampled_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.sampled_prevalence(_per_stay(spark, tables_dir))
+    return X.sampled_prevalence(_patient(spark, tables_dir), _diagnosis(spark, tables_dir))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from comorbid.functions.classify import indicator_count, indicator_names_from_ma
 from comorbid.functions.rules import INDICATORS
 from comorbid.operators.analytics import comorbidity_prevalence, person_stays, stays_by
 from comorbid.operators.changes import lag_micros, utc_day
-from comorbid.operators.profile import PERSON, UNIT, code_dictionary
+from comorbid.operators.profile import PERSON, STAY, UNIT, code_dictionary, profile_per_hospital_stay
 from comorbid.operators.quality import linked_code_counts
 from comorbid.operators.sizing import broadcast_if_small
 
@@ -73,10 +73,17 @@ def approx_persons_by_indicator(patient: DataFrame, per_stay: DataFrame) -> Data
         "indicator", F.coalesce(F.col("approx_persons"), F.lit(0.0)).alias("approx_persons"))
 
 
-def sampled_prevalence(per_stay: DataFrame, fraction: float = 0.1, seed: int | None = 17) -> DataFrame:
-    """Prevalence estimated from a Bernoulli sample of hospital stays."""
-    sample = per_stay.sample(withReplacement=False, fraction=fraction, seed=seed)
-    table = comorbidity_prevalence(sample)
+def sampled_prevalence(patient: DataFrame, diagnosis: DataFrame, fraction: float = 0.1,
+                       seed: int = 17) -> DataFrame:
+    """Prevalence estimated from a Bernoulli sample of hospital stays.
+
+    Stays are drawn by a hash of their id, so all rows of a stay are in or out together and only
+    diagnoses of sampled stays are classified and pooled.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), STAY), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    sampled = patient.where(F.col(STAY).isNotNull() & (draw < fraction))
+    theirs = diagnosis.join(sampled.select(UNIT), UNIT, "left_semi")
+    table = comorbidity_prevalence(profile_per_hospital_stay(sampled, theirs))
     return table.select("indicator", F.col("total_stays").alias("sampled_stays"), "share")
 
 

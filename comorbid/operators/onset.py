@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.functions.classify import fed_indicator_names
+from comorbid.functions.classify import fed_indicator_names, indicator_mask_from_columns
 from comorbid.functions.rules import INDICATORS
 from comorbid.operators.profile import MASK, STAY, UNIT, classify_diagnoses, indicators_long
 
@@ -48,11 +48,19 @@ def late_onset_comorbidities(first_offsets: DataFrame) -> DataFrame:
 
 
 def profile_diff(before: DataFrame, after: DataFrame, left: str, right: str) -> DataFrame:
-    """Per hospital stay and indicator where two per-stay profiles differ."""
-    a = indicators_long(before, STAY, value=left)
-    b = indicators_long(after, STAY, value=right)
-    return (a.join(b, [STAY, "indicator"], "full")
-            .select(STAY, "indicator",
-                    F.coalesce(F.col(left), F.lit(0)).cast("int").alias(left),
-                    F.coalesce(F.col(right), F.lit(0)).cast("int").alias(right))
-            .where(F.col(left) != F.col(right)))
+    """Per hospital stay and indicator where two per-stay profiles differ.
+
+    A stay enters the join as one row with its packed profile; only differences are expanded.
+    """
+    a = before.select(STAY, indicator_mask_from_columns().alias("a"))
+    b = after.select(STAY, indicator_mask_from_columns().alias("b"))
+    both = a.join(b, STAY, "full").na.fill(0, ["a", "b"]).where("a <> b")
+
+    def value(side: str, i: int) -> F.Column:
+        return F.col(side).bitwiseAND(F.lit(1 << i)).cast("boolean").cast("int")
+
+    differences = F.array_compact(F.array(*[
+        F.when(value("a", i) != value("b", i),
+               F.struct(F.lit(name).alias("indicator"), value("a", i).alias(left), value("b", i).alias(right)))
+        for i, name in enumerate(INDICATORS)]))
+    return both.select(STAY, F.inline(differences))

@@ -32,7 +32,6 @@ from comorbid.functions.classify import (
     flag_columns_from_mask,
     flag_mask,
     indicator_columns_from_mask,
-    mask_from_flag_columns,
 )
 from comorbid.functions.codes import is_usable_code, normalized_code
 from comorbid.functions.rules import INDICATORS
@@ -146,12 +145,6 @@ def rollup_stay_flags(patient: DataFrame, diagnosis: DataFrame, mode: str = "cha
     return masks.select(STAY, *flag_columns_from_mask(F.col(MASK)))
 
 
-def indicators_from_flags(flags: DataFrame, *keys: str) -> DataFrame:
-    """Turn 41 pooled 1/NULL flag columns into the 30 indicators (merges and hierarchies)."""
-    mask = mask_from_flag_columns()
-    return flags.select(*keys, *indicator_columns_from_mask(mask))
-
-
 def stay_indicators(patient: DataFrame, diagnosis: DataFrame, mode: str = "char5") -> DataFrame:
     """30 indicators per row of ``rollup_stay_flags`` (NULL key included)."""
     masks = stay_masks(patient, diagnosis, mode, keep_null_stay=True)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comorbid.functions.classify import arm_condition, flag_names_from_mask, mask_has
+from comorbid.functions.classify import arm_condition, flag_mask, flag_names_from_mask, mask_has
+from comorbid.functions.codes import normalized_code
 from comorbid.functions.rules import ARMS, FLAG_BIT, FLAGS
 from comorbid.operators.profile import MASK, STAY, UNIT, code_dictionary, drop_blank_codes
 from comorbid.operators.sizing import broadcast_if_small
@@ -33,17 +34,19 @@ def validate_clinical_inputs(patient: DataFrame, diagnosis: DataFrame) -> DataFr
                                            "uniquepid"])
     diagnosis = conform(diagnosis, "diagnosis")
     code = F.col("icd9code")
-    p = patient.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.sum(F.col(STAY).isNull().cast("long")).alias("patient_null_hospital_stay"),
-        F.sum(F.col("uniquepid").isNull().cast("long")).alias("patient_null_person"),
-    ).withColumn("table", F.lit("patient"))
-    d = diagnosis.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.sum(F.col(UNIT).isNull().cast("long")).alias("diagnosis_null_unit_stay"),
-        F.sum((code.isNull() | (code == "")).cast("long")).alias("diagnosis_blank_code"),
-        F.sum(F.coalesce(code.contains(","), F.lit(False)).cast("long")).alias("diagnosis_code_list"),
-    ).withColumn("table", F.lit("diagnosis"))
+
+    def counted(table: DataFrame, name: str, **checks) -> DataFrame:
+        """Rows failing each condition, and the table's size, from one scan."""
+        sums = table.agg(F.count(F.lit(1)).alias("total_rows"),
+                         *[F.sum(bad.cast("long")).alias(check) for check, bad in checks.items()])
+        return sums.select("total_rows", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table"), F.lit(check).alias("check"), F.col(check).alias("bad_rows"))
+            for check in checks])))
+
+    def grouped(bad_rows: DataFrame, name: str, check: str) -> DataFrame:
+        return bad_rows.select(F.lit(None).cast("bigint").alias("total_rows"), F.lit(name).alias("table"),
+                               F.lit(check).alias("check"), "bad_rows")
+
     repeated = (patient.groupBy(UNIT).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1)
                 .agg(F.sum("n").alias("bad_rows")))
@@ -54,30 +57,17 @@ def validate_clinical_inputs(patient: DataFrame, diagnosis: DataFrame) -> DataFr
     # rows minus distinct rows: every group of equal rows contributes its size minus one
     repeated_rows = (diagnosis.groupBy(*diagnosis.columns).agg(F.count(F.lit(1)).alias("n"))
                      .agg(F.sum(F.col("n") - 1).alias("bad_rows")))
-
-    def simple(agg, name):
-        return agg.select(F.lit(name).alias("check"), "table", F.col(name).alias("bad_rows"))
-
-    def counted(agg, name, table):
-        return agg.select(F.lit(name).alias("check"), F.lit(table).alias("table"), "bad_rows")
-
-    checks = [
-        simple(p, "patient_null_hospital_stay"),
-        simple(p, "patient_null_person"),
-        counted(repeated, "patient_repeated_unit_stay", "patient"),
-        simple(d, "diagnosis_null_unit_stay"),
-        counted(orphans, "diagnosis_orphan", "diagnosis"),
-        simple(d, "diagnosis_blank_code"),
-        simple(d, "diagnosis_code_list"),
-        counted(repeated_rows, "diagnosis_repeated_row", "diagnosis"),
-    ]
-    rows = checks[0]
-    for c in checks[1:]:
-        rows = rows.unionByName(c)
-    totals = p.select("table", "total_rows").unionByName(d.select("table", "total_rows"))
-    return rows.join(totals, "table").select(
-        "check", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
-        F.col("total_rows").cast("bigint"))
+    rows = (counted(patient, "patient", patient_null_hospital_stay=F.col(STAY).isNull(),
+                    patient_null_person=F.col("uniquepid").isNull())
+            .union(counted(diagnosis, "diagnosis", diagnosis_null_unit_stay=F.col(UNIT).isNull(),
+                           diagnosis_blank_code=code.isNull() | (code == ""),
+                           diagnosis_code_list=F.coalesce(code.contains(","), F.lit(False))))
+            .union(grouped(repeated, "patient", "patient_repeated_unit_stay"))
+            .union(grouped(orphans, "diagnosis", "diagnosis_orphan"))
+            .union(grouped(repeated_rows, "diagnosis", "diagnosis_repeated_row")))
+    total = F.max("total_rows").over(Window.partitionBy("table"))  # eight rows
+    return rows.select("check", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
+                       total.cast("bigint").alias("total_rows"))
 
 
 CODE_FORMS = ("null", "empty", "no_code", "padded", "list", "single")
@@ -181,18 +171,16 @@ def unmatched_codes_top(patient: DataFrame, diagnosis: DataFrame, k: int = 50) -
     return top.select("code", "diagnoses", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def both_mode_dictionary(diagnosis: DataFrame) -> DataFrame:
-    """Distinct usable raw codes with char5 and full codes and both flag masks."""
-    c5 = code_dictionary(diagnosis, "char5").select(
-        "icd9code", "code", F.col(MASK).alias("mask_char5"))
-    full = code_dictionary(diagnosis, "full").select(
-        "icd9code", F.col("code").alias("code_full"), F.col(MASK).alias("mask_full"))
-    return c5.join(full, "icd9code")
+def with_both_readings(codes: DataFrame) -> DataFrame:
+    """Rows with a raw code, plus its char5 and full codes and the flag masks of both."""
+    char5, full = (normalized_code(F.col("icd9code"), mode) for mode in ("char5", "full"))
+    return codes.select(*codes.columns, char5.alias("code"), flag_mask(char5).alias("mask_char5"),
+                        full.alias("code_full"), flag_mask(full).alias("mask_full"))
 
 
 def rule_flag_yield(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """Per flag: linked diagnoses and distinct hospital stays it catches, in both modes."""
-    dictionary = broadcast_if_small(both_mode_dictionary(diagnosis))
+    dictionary = broadcast_if_small(with_both_readings(drop_blank_codes(diagnosis).select("icd9code").distinct()))
     linked = linked_code_counts(patient, diagnosis).join(dictionary, "icd9code")
 
     def per_mode(mask_col, suffix):
@@ -232,8 +220,7 @@ def classify_distinct_codes(diagnosis: DataFrame) -> DataFrame:
     """Code dictionary: every distinct usable raw code, both readings, their flags, its count."""
     counts = drop_blank_codes(diagnosis).groupBy("icd9code").agg(
         F.count(F.lit(1)).alias("diagnoses"))
-    dictionary = broadcast_if_small(both_mode_dictionary(diagnosis))
-    return counts.join(dictionary, "icd9code").select(
+    return with_both_readings(counts).select(
         "icd9code", "code", "code_full",
         F.array_sort(flag_names_from_mask(F.col("mask_char5"))).alias("flags"),
         F.array_sort(flag_names_from_mask(F.col("mask_full"))).alias("flags_full"),

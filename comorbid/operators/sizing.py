@@ -1,9 +1,10 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after its size has been measured: the DataFrame is persisted, one
-small job counts its rows and the bytes of its string columns, and the estimate is compared
-with the session's ``spark.sql.autoBroadcastJoinThreshold``.  Beyond that bound the caller's
-join stays a shuffle join, where AQE can still split skewed partitions.
+A side is broadcast only after its size has been measured: one small job counts its rows and
+the bytes of its string columns, and the estimate is compared with the session's
+``spark.sql.autoBroadcastJoinThreshold``.  Below that bound the rows become a local table;
+beyond it the caller's join stays a shuffle join, where AQE can still split skewed partitions.
+Nothing stays cached.
 """
 
 from __future__ import annotations
@@ -40,9 +41,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Persist ``df``, measure it, and mark it for broadcast when under the threshold."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """``df`` as a local table marked for broadcast when under the threshold, else unchanged."""
     limit = _threshold(df)
-    if limit > 0 and estimated_bytes(df) <= limit:
-        return F.broadcast(df)
-    return df
+    if limit <= 0:
+        return df
+    held = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if estimated_bytes(held) > limit:
+            return df
+        return F.broadcast(df.sparkSession.createDataFrame(held.toArrow(), held.schema))
+    finally:
+        held.unpersist()
