@@ -38,8 +38,10 @@ _TRAILER = struct.Struct("<8sIQQQ")  # magic, bits, ids, documents, start of the
 _MAGIC = b"idblocks"
 #: Ids read and handed on together.
 _READ_IDS = 1 << 20
-#: Distinct words kept with their ids.
-CACHED_WORDS = 400_000
+#: Distinct words kept with their ids, about 200 bytes each.
+CACHED_WORDS = 1_000_000
+#: Marks that may follow a word; its ids are then those of the word and of the marks.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -165,13 +167,25 @@ class WordEncoder:
         split = [(t if b"<|" in t else t.lower()).split() for t in raw]
         if len(self.seen) > CACHED_WORDS:
             self.seen = {}
-        fresh = set().union(*split) - self.seen.keys()
-        self._learn([w for w in fresh if b"|" not in w], " | ")
+        distinct = set().union(*split)
+        self._learn_all(distinct.difference(self.seen))  # a difference with keys() would walk the whole cache
+        known = {w: self.seen[w] for w in distinct}  # smaller than the cache, so faster to search
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+
+    def _learn_all(self, fresh: set[bytes]) -> None:
+        parts, joined = set(), []
         for word in fresh:
+            stem = word.rstrip(_MARKS)
             if b"|" in word:
                 self._learn([word], "")
-        seen = self.seen
-        return [np.frombuffer(b"".join([seen[w] for w in words]), "<u4") for words in split]
+            elif len(stem) < len(word) and stem.decode()[-1:].isalnum():
+                joined.append((word, stem, word[len(stem):]))
+                parts.update(joined[-1][1:])
+            else:
+                parts.add(word)
+        self._learn(list(parts.difference(self.seen)), " | ")
+        for word, stem, marks in joined:
+            self.seen[word] = self.seen[stem] + self.seen[marks]
 
 
 @lru_cache(1)
