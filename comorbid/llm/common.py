@@ -20,6 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Few small rows that each stand for much work, dealt over all shuffle partitions.
+
+    With its number stated, Spark does not merge the partitions for being small.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order; none for a null text."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")

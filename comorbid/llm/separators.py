@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from comorbid.llm.common import schema_with, stored
+from comorbid.llm.common import schema_with, spread, stored
 from comorbid.llm.token_files import open_file
 
 #: Ids in a block.
@@ -54,8 +54,7 @@ def count_tokens(spark: SparkSession, files: str, separator: int, width: int = 2
     first = F.col("block") * block_ids
     blocks = cut.select("path", F.col("block").cast("long"), first.cast("long").alias("first"),
                         F.least(F.lit(block_ids), F.col("n") - first).cast("long").alias("size"))
-    spread = blocks.repartition("path", "block")
-    seen = stored(find_separators(spread, separator, width), "separators")
+    seen = stored(find_separators(spread(blocks, "path", "block"), separator, width), "separators")
 
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summary = seen.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last"))

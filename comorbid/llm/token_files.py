@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from comorbid.llm.common import stored
+from comorbid.llm.common import spread, stored
 from comorbid.session import run_dir
 
 BLOCK = 4096
@@ -240,5 +240,4 @@ def read_documents(files: DataFrame) -> DataFrame:
                         for name, start, ids in Reader(file["path"]).each()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=kind)
 
-    spread = files.select("path", "start").repartition("path")
-    return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return spread(files.select("path", "start"), "path").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
