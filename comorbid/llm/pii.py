@@ -5,7 +5,8 @@ miss identifiers of unknown form, so the entities found this way serve as seeds.
 before a seed are a lexical pattern.  Patterns and the identifiers they introduce form a graph
 across all documents, which is scored in turns: a pattern is as good as the share of its
 identifiers that are trusted, an identifier as good as its best pattern.  Patterns that stay
-above the threshold then mark the other identifiers they introduce.
+above the threshold then mark the other identifiers they introduce, which serve as seeds in turn
+until nothing new is found.
 
 Only identifier-like words (with several digits) take part, so the graph is thin next to the
 text.  Identifiers leave their document as hashes.
@@ -128,24 +129,39 @@ def _scan(place: int):
     return run
 
 
-def good_patterns(entities: DataFrame) -> DataFrame:
-    """``(pattern, kind)`` of the patterns that introduce mostly trusted identifiers.
-
-    ``entities`` has ``kind`` (null for candidates), ``pattern`` and ``instance``.
-    """
-    links = stored(entities.where("pattern is not null").groupBy("pattern", "instance").agg(F.max("kind").alias("kind")), "pii")
-    links = links.withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
+def _scores(links: DataFrame) -> DataFrame:
+    """``(pattern, score, support, kind)`` after ``TURNS`` turns; ``kind`` is the usual one of its known identifiers."""
     for turn in range(TURNS):
-        scores = links.groupBy("pattern").agg(F.avg("trust").alias("score"), F.count("*").alias("support"), F.mode("kind", True).alias("found"))
+        scores = links.groupBy("pattern").agg(F.avg("trust").alias("score"), F.count("*").alias("support"), F.mode("kind", True).alias("kind"))
         if turn == TURNS - 1:
-            break
+            return scores
         # One chance identifier says little, so thin patterns pass on less trust than broad ones.
         passed = scores.select("pattern", (F.col("score") * F.col("support") / (F.col("support") + 1)).alias("score"))
         best = links.join(passed, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
         links = stored(links.join(best, "instance").select(
-            "pattern", "instance", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("best")).alias("trust")), "pii")
-    good = (F.col("support") >= MIN_SUPPORT) & (F.col("score") >= MIN_CONFIDENCE) & F.col("found").isNotNull()
-    return scores.where(good).select("pattern", F.col("found").alias("kind"))
+            "pattern", "instance", "kind", F.when(F.col("kind").isNotNull(), F.col("trust")).otherwise(F.col("best")).alias("trust")), "pii")
+
+
+def good_patterns(entities: DataFrame) -> DataFrame:
+    """``(pattern, kind)`` of the patterns that introduce mostly trusted identifiers.
+
+    ``entities`` has ``kind`` (null for candidates), ``pattern`` and ``instance``.  Identifiers of
+    a good pattern become known, with its kind and score, and may make further patterns good;
+    this goes on until no identifier is new.  Trust in the others starts from nothing each time,
+    or else a pattern could talk itself up.
+    """
+    links = entities.where("pattern is not null").groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
+    links = stored(links.withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)), "pii")
+    while True:
+        good = (F.col("support") >= MIN_SUPPORT) & (F.col("score") >= MIN_CONFIDENCE) & F.col("kind").isNotNull()
+        patterns = stored(_scores(links).where(good).select("pattern", "kind", "score"), "pii")
+        found = links.where("kind is null").select("pattern", "instance").join(patterns, "pattern")
+        found = stored(found.groupBy("instance").agg(F.max(F.struct("score", "kind")).alias("best")), "pii")
+        if found.isEmpty():
+            return patterns.select("pattern", "kind")
+        links = stored(links.join(found, "instance", "left").select(
+            "pattern", "instance", F.coalesce("kind", "best.kind").alias("kind"),
+            F.when(F.col("kind").isNull() & F.col("best").isNotNull(), F.col("best.score")).otherwise(F.col("trust")).alias("trust")), "pii")
 
 
 def find_entities(documents: DataFrame) -> DataFrame:

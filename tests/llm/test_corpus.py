@@ -155,6 +155,19 @@ def test_personal_data_by_format_and_context(spark):
     assert pii.find_entities(table.where("false")).count() == 0
 
 
+# The identifiers are made up for the test.
+def test_personal_data_spreads_from_context_to_context(spark):
+    def ids(kind, numbers):
+        return [f"{kind}-{70000 + i}-Q" for i in numbers]
+
+    said = [("the member id:", [f"{i}0123456789abcdef0123456789abcdef" for i in range(9)] + ids("ZX", range(4))),
+            ("your reference number", ids("ZX", range(4)) + ids("RN", range(3))),
+            ("our old file", ids("RN", range(3)) + ids("OF", range(1))), ("about as many", ids("ST", range(5)) + ids("ZX", range(1)))]
+    rows = [(f"Here is {before} {x} again", x) for before, found in said for x in found]
+    found = pii.find_entities(spark.createDataFrame(rows, "text string, id string")).where("size(spans) > 0").collect()
+    assert {r.id for r in found} == {x for _, known in said[:3] for x in known}
+
+
 def test_mixing_meets_targets_and_labels(spark):
     rng = random.Random(4)
     vocabulary = {"a": ["red", "blue", "green"], "b": ["cat", "dog", "cow"]}
