@@ -8,14 +8,18 @@ identifiers that are trusted, an identifier as good as its best pattern.  Patter
 above the threshold then mark the other identifiers they introduce, which serve as seeds in turn
 until nothing new is found.
 
-Only identifier-like words (with several digits) take part, so the graph is thin next to the
-text.  Identifiers leave their document as hashes.
+The graph is built twice to stay thin next to the text.  First only identifier-like words, those
+with several digits, take part; this finds every pattern that can become good.  Then whatever
+follows these patterns joins: short numbers, user names, codes of letters, digits in spaced
+groups.  They mean other things elsewhere, so they count for their pattern alone.  Plain words
+among them speak against it and are never trusted themselves, yet a pattern that stays good marks
+them too.  Identifiers leave their document as hashes.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -30,11 +34,13 @@ KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 #: Words of context in a pattern, and how far before an identifier they may begin.
 CONTEXT_WORDS, CONTEXT_CHARS = 2, 80
-#: Digits that make a word look like an identifier.
-MIN_DIGITS = 5
+#: Digits that make a word look like an identifier, alone and next to letters.
+MIN_DIGITS, MIN_DIGITS_MIXED = 5, 3
 TURNS = 3
 #: A pattern is used if it introduces this many different identifiers and this share is trusted.
 MIN_SUPPORT, MIN_CONFIDENCE = 3, 0.7
+#: With more other followers than this for each identifier-like one, all turns together leave a pattern below the threshold.
+MAX_OTHERS = 1 / (1 - (1 - MIN_CONFIDENCE) ** (1 / TURNS)) - 1
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,6 +50,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,}(?![0-9A-Za-z])")
 _DIGITS = re.compile(r"[0-9]+")
+_WORD = re.compile(r"\S+")
+_GROUPS = re.compile(r"[0-9]{1,4}(?:\x20[0-9]{1,4})+(?![^\W_])")
+#: Between a name and a value without space, as in ``id=7``.
+_JOINT = re.compile(r"[:=][\"'`(\[{<]*(?=[^\s:=/])")
 
 
 def _luhn(digits: str) -> bool:
@@ -78,9 +88,36 @@ def formatted(text: str) -> list[tuple[str, int, int]]:
     return found + [(SECRET, *m.span()) for m in _KEY.finditer(text)]
 
 
-def identifier_like(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with several digits, without the marks around them, apart from ``taken`` spans."""
-    end, spans, k = 0, sorted((a, b) for _, a, b in taken), 0
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A word without the marks around it, or all of the spaced groups of digits that it begins."""
+    while start < end and not text[start].isalnum():
+        start += 1
+    while start < end and not text[end - 1].isalnum():
+        end -= 1
+    groups = _GROUPS.match(text, start)
+    return start, max(end, groups.end()) if groups else end
+
+
+def _apart(spans: Iterator[tuple], taken: list[tuple[str, int, int]]) -> Iterator[tuple]:
+    """Those of ``spans``, in order of their start, that touch neither ``taken`` ones nor each other."""
+    held, k, last = sorted((a, b) for _, a, b in taken), 0, 0
+    for span in spans:
+        a, b = span[:2]
+        while k < len(held) and held[k][1] <= a:
+            k += 1
+        if last <= a < b and (k == len(held) or held[k][0] >= b):
+            last = b
+            yield span
+
+
+def _many_digits(word: str) -> bool:
+    n = len(_digits(word))
+    return n >= MIN_DIGITS or n >= MIN_DIGITS_MIXED and any(map(str.isalpha, word))
+
+
+def identifier_like(text: str) -> Iterator[tuple[int, int]]:
+    """Words and spaced groups with several digits, without the marks around them."""
+    end = 0
     for run in _DIGITS.finditer(text):
         if run.start() < end:
             continue
@@ -89,42 +126,95 @@ def identifier_like(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tu
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
-        while k < len(spans) and spans[k][1] <= start:
-            k += 1
-        a, b = start, end
-        while not text[a].isalnum():
-            a += 1
-        while not text[b - 1].isalnum():
-            b -= 1
-        if (k == len(spans) or spans[k][0] >= end) and sum(c in "0123456789" for c in text[a:b]) >= MIN_DIGITS:
+        a, b = _trimmed(text, start, end)
+        end = max(end, b)
+        if _many_digits(text[a:b]):
             yield a, b
 
 
+def introduced(text: str, patterns: Container[str], lasts: Container[str]) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, pattern)`` of whatever follows one of ``patterns``; ``lasts`` are their last words."""
+    words = text.lower().split()
+    after = [i for i, w in enumerate(words[:-1], 1) if w in lasts and i > 1 and f"{words[i - 2]} {w}" in patterns]
+    places = {m.end() for m in _JOINT.finditer(text)}
+    if after:
+        starts = [m.start() for m in _WORD.finditer(text)]
+        places.update(starts[i] for i in after)
+    for start in sorted(places):
+        if (pattern := pattern_before(text, start)) in patterns:
+            yield *_trimmed(text, start, _WORD.match(text, start).end()), pattern
+
+
 def pattern_before(text: str, start: int) -> str | None:
     """The words before an identifier, in lower case; opening marks next to it don't count."""
     words = text[max(0, start - CONTEXT_CHARS):start].rstrip("\"'`([{<").lower().split()
     return " ".join(words[-CONTEXT_WORDS:]) if len(words) >= CONTEXT_WORDS else None
 
 
-_ENTITY = T.StructType([T.StructField("kind", T.StringType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
-                        T.StructField("pattern", T.StringType()), T.StructField("instance", T.LongType())])
-_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("pattern", pa.string()), ("instance", pa.int64())]))
+_LINK = pa.schema([("kind", pa.string()), ("pattern", pa.string()), ("instance", pa.int64()), ("plain", pa.bool_())])
+_LINK_DDL = "kind string, pattern string, instance bigint, plain boolean"
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("by_format", pa.bool_())]))
+_SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
+                      T.StructField("by_format", T.BooleanType())])
 
 
-def _entities(text: str) -> list[dict]:
-    """Seeds with their kind and candidates without one."""
-    seeds = formatted(text)
-    return [{"kind": kind, "first": a, "last": b, "pattern": pattern_before(text, a),
-             "instance": xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63)}
-            for kind, a, b in [*seeds, *((None, a, b) for a, b in identifier_like(text, seeds))]]
+def _hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.lower().encode()) - (1 << 63)
 
 
-def _scan(place: int):
-    """Batches with the text, which is column number ``place``, replaced by its entities at the end."""
+def _links(documents: DataFrame, finder: Callable[[], Callable[[str], Iterator[tuple]]]) -> DataFrame:
+    """The links that a task's own ``finder()`` sees in its texts, different ones in each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = finder()
         for batch in batches:
-            found = pa.array([_entities(t.as_py() or "") for t in batch.column(place)], _ARROW)
-            names = [*batch.schema.names[:place], *batch.schema.names[place + 1:], "entities"]
+            links = {link for text in batch.column(0) for link in find(text.as_py() or "")}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*links) if links else [()] * 4, _LINK.types)], schema=_LINK)
+    return documents.select("text").mapInArrow(run, _LINK_DDL)
+
+
+def _surveyed(text: str) -> Iterator[tuple]:
+    """Links of seeds, with their kind, and of identifier-like words without one."""
+    seeds = formatted(text)
+    for kind, a, b in [*seeds, *((None, a, b) for a, b in _apart(identifier_like(text), seeds))]:
+        if pattern := pattern_before(text, a):
+            yield kind, pattern, _hash(text[a:b]), False
+
+
+def _others(patterns) -> Callable[[], Callable[[str], Iterator[tuple]]]:
+    """Links of the other followers of the broadcast ``patterns``, until they have ruled a pattern out."""
+    def finder():
+        supports, lasts = patterns.value
+        open_, seen = dict(supports), {}
+
+        def find(text: str) -> Iterator[tuple]:
+            found = list(introduced(text, open_, lasts))
+            for a, b, pattern in _apart(found, formatted(text)) if found else ():
+                word = text[a:b]
+                if pattern not in open_ or _many_digits(word):
+                    continue
+                others, instance = seen.setdefault(pattern, set()), _hash(f"{pattern} {word}")
+                if instance not in others:
+                    others.add(instance)
+                    yield None, pattern, instance, word.isalpha() and word[1:] == word[1:].lower()
+                    if len(others) > MAX_OTHERS * open_[pattern]:
+                        del open_[pattern], seen[pattern]
+        return find
+    return finder
+
+
+def _mark(place: int, patterns):
+    """Batches with the text, which is column number ``place``, replaced by its spans at the end."""
+    def spans(text: str) -> list[dict]:
+        kinds, lasts = patterns.value
+        seeds = formatted(text)
+        more = _apart(introduced(text, kinds, lasts), seeds) if kinds else ()
+        return [*({"kind": kind, "first": a, "last": b, "by_format": True} for kind, a, b in seeds),
+                *({"kind": kinds[pattern], "first": a, "last": b, "by_format": False} for a, b, pattern in more)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([spans(t.as_py() or "") for t in batch.column(place)], _SPANS)
+            names = [*batch.schema.names[:place], *batch.schema.names[place + 1:], "spans"]
             yield pa.RecordBatch.from_arrays([*batch.columns[:place], *batch.columns[place + 1:], found], names)
     return run
 
@@ -138,30 +228,37 @@ def _scores(links: DataFrame) -> DataFrame:
         # One chance identifier says little, so thin patterns pass on less trust than broad ones.
         passed = scores.select("pattern", (F.col("score") * F.col("support") / (F.col("support") + 1)).alias("score"))
         best = links.join(passed, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
-        links = stored(links.join(best, "instance").select(
-            "pattern", "instance", "kind", F.when(F.col("kind").isNotNull(), F.col("trust")).otherwise(F.col("best")).alias("trust")), "pii")
+        trust = F.when(F.col("kind").isNotNull() | F.col("plain"), F.col("trust")).otherwise(F.col("best"))
+        links = stored(links.join(best, "instance").select("pattern", "instance", "plain", "kind", trust.alias("trust")), "pii")
 
 
-def good_patterns(entities: DataFrame) -> DataFrame:
-    """``(pattern, kind)`` of the patterns that introduce mostly trusted identifiers.
+def good_patterns(links: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """``(pattern, kind, support)`` of the patterns that introduce mostly trusted identifiers.
 
-    ``entities`` has ``kind`` (null for candidates), ``pattern`` and ``instance``.  Identifiers of
+    ``links`` has ``kind`` (null for candidates), ``pattern``, ``instance`` and ``plain``, true for
+    words of letters only, in lower case but for the first.  Identifiers of
     a good pattern become known, with its kind and score, and may make further patterns good;
     this goes on until no identifier is new.  Trust in the others starts from nothing each time,
     or else a pattern could talk itself up.
     """
-    links = entities.where("pattern is not null").groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
+    links = links.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"), F.max("plain").alias("plain"))
     links = stored(links.withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)), "pii")
     while True:
-        good = (F.col("support") >= MIN_SUPPORT) & (F.col("score") >= MIN_CONFIDENCE) & F.col("kind").isNotNull()
-        patterns = stored(_scores(links).where(good).select("pattern", "kind", "score"), "pii")
-        found = links.where("kind is null").select("pattern", "instance").join(patterns, "pattern")
+        good = (F.col("support") >= min_support) & (F.col("score") >= MIN_CONFIDENCE) & F.col("kind").isNotNull()
+        patterns = stored(_scores(links).where(good).select("pattern", "kind", "score", "support"), "pii")
+        found = links.where("kind is null and not plain").select("pattern", "instance").join(patterns.drop("support"), "pattern")
         found = stored(found.groupBy("instance").agg(F.max(F.struct("score", "kind")).alias("best")), "pii")
         if found.isEmpty():
-            return patterns.select("pattern", "kind")
+            return patterns.select("pattern", "kind", "support")
         links = stored(links.join(found, "instance", "left").select(
-            "pattern", "instance", F.coalesce("kind", "best.kind").alias("kind"),
-            F.when(F.col("kind").isNull() & F.col("best").isNotNull(), F.col("best.score")).otherwise(F.col("trust")).alias("trust")), "pii")
+            "pattern", "instance", "plain", F.when(F.col("plain"), F.col("kind")).otherwise(F.coalesce("kind", "best.kind")).alias("kind"),
+            F.when(F.col("kind").isNull() & ~F.col("plain") & F.col("best").isNotNull(), F.col("best.score")).otherwise(F.col("trust")).alias("trust")), "pii")
+
+
+def _shared(patterns: DataFrame, value: str):
+    """``value`` by pattern and the patterns' last words, for all tasks."""
+    values = {r.pattern: r[value] for r in patterns.collect()}
+    return patterns.sparkSession.sparkContext.broadcast((values, {p.split()[-1] for p in values}))
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
@@ -169,25 +266,16 @@ def find_entities(documents: DataFrame) -> DataFrame:
 
     ``spans`` is an array of ``kind``, ``first``, ``last`` (code points, end exclusive) and
     ``by_format``, false for what only a pattern gives away.  A null or empty text has none, equal
-    texts have equal ones, and an empty table gives no rows.
+    texts have equal ones, and an empty table gives no rows.  ``documents`` is read three times.
     """
-    row = free_name(documents, "row")
-    source = documents.withColumn(row, F.monotonically_increasing_id())
-    kept = [f for f in source.schema.fields if f.name != "text"]
-    schema = T.StructType([*kept, T.StructField("entities", T.ArrayType(_ENTITY))])
-    scanned = stored(source.mapInArrow(_scan(source.columns.index("text")), schema), "pii")
-    each = scanned.select(F.col(row).alias("row"), F.inline("entities"))
-    patterns = good_patterns(each.select("kind", "pattern", "instance"))
-
-    def span(e, by_format: bool):
-        return F.struct(e["kind"].alias("kind"), e["first"].alias("first"), e["last"].alias("last"), F.lit(by_format).alias("by_format"))
-
-    introduced = each.where("kind is null").drop("kind").join(patterns, "pattern").select(F.col("row").alias(row), F.struct("kind", "first", "last").alias("e"))
-    more = introduced.groupBy(row).agg(F.collect_list(span(F.col("e"), False)).alias("_more"))
-    seeds = F.transform(F.filter("entities", lambda e: e["kind"].isNotNull()), lambda e: span(e, True))
-    both = scanned.withColumn("_seeds", seeds).join(more, row, "left")
-    spans = F.when(F.col("_more").isNull(), F.col("_seeds")).otherwise(F.concat("_seeds", "_more"))
-    return both.select(*[c for c in documents.columns if c != "text"], spans.alias("spans"))
+    links = stored(_links(documents, lambda: _surveyed), "pii")
+    # Other followers raise no score above the threshold, but two identifiers may become three.
+    hopeful = _shared(good_patterns(links, min_support=2), "support")
+    if hopeful.value[0]:
+        links = links.union(_links(documents, _others(hopeful)))
+    patterns = _shared(good_patterns(links), "kind")
+    schema = T.StructType([*(f for f in documents.schema.fields if f.name != "text"), T.StructField("spans", T.ArrayType(_SPAN))])
+    return documents.mapInArrow(_mark(documents.columns.index("text"), patterns), schema)
 
 
 def redact(documents: DataFrame) -> DataFrame:

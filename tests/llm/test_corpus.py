@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from comorbid.llm import bpe, components, fingerprints, mixing, near_duplicates, pii, quality, repeats, separators, sharding, token_files
 
@@ -168,6 +169,18 @@ def test_personal_data_spreads_from_context_to_context(spark):
     assert {r.id for r in found} == {x for _, known in said[:3] for x in known}
 
 
+# The identifiers are made up for the test.
+def test_personal_data_of_any_shape_after_a_good_pattern(spark):
+    known = [f"{i}0123456789abcdef0123456789abcdef" for i in range(9)]
+    short = ["K-417", "QXT-RB", "marisol", "4417 229 118", "52"]
+    rows = [(f"Note the member id: {x}, then go on", x) for x in [*known, *short]] + [("Note the member id:K-9 now", "K-9")]
+    # Ordinary words after a pattern speak against it, however many addresses it introduces.
+    rows += [(f"You can write to {x} now", None) for x in ["them", "us", "me", "her", "him", "people"]]
+    rows += [(f"You can write to a{i}@mail.example.org now", f"a{i}@mail.example.org") for i in range(6)]
+    for r in pii.find_entities(spark.createDataFrame(rows, "text string, id string").withColumn("copy", F.col("text"))).collect():
+        assert [r.copy[s.first:s.last] for s in r.spans] == ([r.id] if r.id else [])
+
+
 def test_mixing_meets_targets_and_labels(spark):
     rng = random.Random(4)
     vocabulary = {"a": ["red", "blue", "green"], "b": ["cat", "dog", "cow"]}
