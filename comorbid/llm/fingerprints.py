@@ -26,6 +26,8 @@ _LANES = (1 << 32) + 1
 _HEAVIEST = 16
 #: Ids that share a bucket when documents are put in order; it holds as many distinct ids at most.
 ORDER_WIDTH = 4096
+#: Documents whose id is a multiple of this look for near fingerprints, within so many bits.
+SEARCH_EVERY, SEARCH_RADIUS = 100, 3
 
 
 def _terms(words: Column) -> Column:
@@ -89,6 +91,19 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFra
             .select("query", "fp").distinct())
 
 
+def with_near(prints: DataFrame) -> DataFrame:
+    """``prints`` (``doc_id``, ``fp``, ...) with ``near``: all fingerprints near the row's own, in hexadecimal.
+
+    It includes the row's own and is null for documents that do not search.
+    """
+    searches = F.coalesce(F.col("doc_id") % SEARCH_EVERY == 0, F.lit(False))
+    searching = prints.where(searches)
+    found = within_radius(searching, prints, SEARCH_RADIUS).groupBy("query").agg(F.sort_array(F.collect_list(as_hex(F.col("fp")))).alias("near"))
+    # Only rows that search are joined, or else the others would share one key.
+    return (searching.join(found.withColumnRenamed("query", "fp"), "fp").select(*prints.columns, "near")
+            .union(prints.where(~searches).withColumn("near", F.lit(None).cast("array<string>"))))
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """``(bucket, rank, doc_id, text, next_bucket, next_rank, next_text)``: each row and its successor.
 
@@ -125,7 +140,8 @@ def edit_sensitivity(documents: DataFrame) -> DataFrame:
     The last half of each text gives way to the beginning of the next document, by ``doc_id``.
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``
     (hexadecimal) and the likeness of the fingerprint to the edited text's and to the next
-    document's.  A good fingerprint keeps the first well above the second.  Null texts count as
+    document's.  A good fingerprint keeps the first well above the second.  ``near`` lists the
+fingerprints near that of a document that searches (``with_near``).  Null texts count as
     empty; every row gets a result, repeated ones too; a lone document follows itself.
     """
     rows = with_next(documents)
@@ -142,8 +158,8 @@ def edit_sensitivity(documents: DataFrame) -> DataFrame:
     prints = stored(prints, "fingerprints")
     following = prints.select(F.col("bucket").alias("next_bucket"), F.col("rank").alias("next_rank"),
                               F.col("fp").alias("next_fp"))
-    return prints.join(following, ["next_bucket", "next_rank"]).select(
+    return with_near(prints).join(following, ["next_bucket", "next_rank"]).select(
         "doc_id", "n_chars", F.col("sha").alias("edited_sha256"),
         as_hex(F.col("fp")).alias("fingerprint"), as_hex(F.col("edited_fp")).alias("edited_fingerprint"),
         likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
-        likeness(F.col("fp"), F.col("next_fp")).alias("near_next"))
+        likeness(F.col("fp"), F.col("next_fp")).alias("near_next"), "near")

@@ -88,6 +88,9 @@ def test_fingerprints_and_radius_search(spark, documents, texts, empty):
     rows = _edits(documents, texts)
     assert rows[0].fingerprint == rows[16].fingerprint and rows[18].fingerprint == "0" * 16
     assert rows[1].near_edited > rows[1].near_next
+    prints = {r.fingerprint for r in rows.values()}
+    assert rows[0].near == sorted(p for p in prints if (int(p, 16) ^ int(rows[0].fingerprint, 16)).bit_count() <= 3)
+    assert all(r.near is None for i, r in rows.items() if i)
     assert fingerprints.edit_sensitivity(empty).count() == 0
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(200)]
