@@ -128,26 +128,33 @@ def fit_rates(weighted: DataFrame, weights: list[float], floor: float = 0.0, bud
     return kept
 
 
+def _n_tokens(tokens: str | None) -> Column:
+    """The column ``tokens``, null as zero, or else the number of words."""
+    return (F.coalesce(F.col(f"`{tokens}`"), F.lit(0)) if tokens else F.size(words_of(F.col("text")))).cast("long")
+
+
 def document_rates(documents: DataFrame, model: DomainModel, weights: list[float], floor: float = 0.0,
-                   budget: float | None = None) -> DataFrame:
-    """``(doc_id, n_tokens, posteriors, rate)`` for each row of ``documents``; tokens are words.
+                   budget: float | None = None, tokens: str | None = None) -> DataFrame:
+    """``(doc_id, n_tokens, posteriors, rate)`` for each row of ``documents``.
+
+    ``tokens`` names a column with token counts; without one, tokens are words.
 
     A null or empty text has no tokens and counts for no target; it still gets a rate.  Repeated
     rows get equal rates; an empty table gives no rows.
     """
-    words = documents.select("doc_id", "text", F.size(words_of(F.col("text"))).cast("long").alias("n_tokens"))
+    words = documents.select("doc_id", "text", _n_tokens(tokens).alias("n_tokens"))
     thin = stored(model.posteriors(words).drop("text"), "posteriors")
     return thin.withColumn("rate", rate(F.col("posteriors"), fit_rates(thin, weights, floor, budget), floor))
 
 
 def mix(documents: DataFrame, model: DomainModel, weights: list[float], floor: float = 0.0, budget: float | None = None,
-        seed: int = 0) -> DataFrame:
+        seed: int = 0, tokens: str | None = None) -> DataFrame:
     """``documents`` with each row repeated by its rate; a fraction is settled by a fixed draw.
 
-    With a floor of one, no document is dropped.
+    With a floor of one, no document is dropped.  ``tokens`` is as in ``document_rates``.
     """
     p, n = free_name(documents, "posteriors"), free_name(documents, "n_tokens")
-    scored = stored(model.posteriors(documents.withColumn(n, F.size(words_of(F.col("text"))).cast("long")), p), "posteriors")
+    scored = stored(model.posteriors(documents.withColumn(n, _n_tokens(tokens)), p), "posteriors")
     steps = fit_rates(scored.select(F.col(n).alias("n_tokens"), F.col(p).alias("posteriors")), weights, floor, budget)
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in documents.columns]), F.lit(1 << 20)) / (1 << 20)
     copies = F.array_repeat(F.lit(0), F.floor(rate(F.col(p), steps, floor) + draw).cast("int"))

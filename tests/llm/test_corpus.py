@@ -201,6 +201,13 @@ def test_mixing_meets_targets_and_labels(spark):
     assert mixing.fit_domains(table.where("false"), ["a", "b"]).model is None
 
 
+def test_mixing_takes_given_token_counts(spark):
+    table = spark.createDataFrame([(1, "word", 10), (2, "other", 10)], "doc_id int, text string, size int")
+    model = mixing.DomainModel(["a"], None)
+    assert [r.n_tokens for r in mixing.document_rates(table, model, [1.0], tokens="size").collect()] == [10, 10]
+    assert 4 <= mixing.mix(table, model, [1.0], budget=40, tokens="size").count() <= 6
+
+
 @needs_tokenizers
 def test_bpe_equals_the_library(documents, texts, empty):
     import tiktoken
