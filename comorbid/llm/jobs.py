@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comorbid.llm import bpe, fingerprints, mixing, near_duplicates, pii, quality, repeats, sharding, token_files
+from comorbid.llm import bpe, fingerprints, mixing, near_duplicates, pii, quality, repeats, sharding, token_files, urls
 from comorbid.llm.common import read_table
 
 SHARDS = 16
@@ -109,3 +109,12 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document, those removed as repeated passages, and a digest of the rest."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+#: Hosts and paths whose pages are wanted or not; the longest rule decides.
+URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be used, by rules and by what they say about similar URLs."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
