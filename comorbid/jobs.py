@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from comorbid.operators import analytics as A
 from comorbid.operators import approx as X
 from comorbid.operators import changes as C
+from comorbid.operators import cohort, history
 from comorbid.operators import models as M
 from comorbid.operators import onset as O
 from comorbid.operators import profile as P
 from comorbid.operators import quality as Q
+from comorbid.operators import suggest
 from comorbid.plans import store as S
 from comorbid.session import run_dir
 from comorbid.sources import tables as T
@@ -274,6 +276,10 @@ def hospital_profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     return Q.hospital_profile_coverage(patient, diagnosis, _hospital(spark, tables_dir), masks)
 
 
+def suggest_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggest.suggest_missing_codes(_diagnosis_all(spark, tables_dir))
+
+
 # ---- approximate and sampled summaries ----------------------------------------------------
 
 def approx_distinct_codes_by_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +342,10 @@ def code_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.code_embeddings(_patient(spark, tables_dir), _diagnosis(spark, tables_dir))
 
 
+def match_deaths_to_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.match_deaths_to_survivors(_patient_all(spark, tables_dir), _per_stay(spark, tables_dir))
+
+
 # ---- the change feed ----------------------------------------------------------------------
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,6 +385,14 @@ def profile_changes_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame
                           P.profile_per_hospital_stay(patient, merged), "before", "after")
 
 
+def diagnosis_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.diagnosis_version_history(_diagnosis_all(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def comorbidity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.comorbidity_periods(_patient(spark, tables_dir), _diagnosis_all(spark, tables_dir), _changes(spark, tables_dir))
+
+
 # ---- stored profiles ----------------------------------------------------------------------
 
 def materialize_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from comorbid import jobs
 from comorbid.functions.sqltext import render
-from comorbid.operators import analytics, changes, profile, quality
+from comorbid.operators import analytics, changes, history, profile, quality, suggest
 from comorbid.plans import store
 
 C5, FULL = "char5", "full"
@@ -50,6 +50,8 @@ CASES = {
     "late_change_quarantine": changes.LATE_CHANGE_QUARANTINE_SQL,
     "incremental_profile_refresh": render(store.PROFILE_AFTER_CHANGES_SQL, C5),
     "stream_profile_updates": render(store.PROFILE_AFTER_CHANGES_SQL, C5),
+    "diagnosis_version_history": history.DIAGNOSIS_VERSION_HISTORY_SQL,
+    "suggest_missing_codes": render(suggest.SUGGEST_MISSING_CODES_SQL, FULL),
     "change_arrival_lag_daily": changes.CHANGE_ARRIVAL_LAG_DAILY_SQL,
 }
 TABLES = ("patient", "diagnosis", "hospital", "diagnosis_changes")
