@@ -45,3 +45,20 @@ def free_name(df: DataFrame, name: str) -> str:
 def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     """The columns of ``df`` and one more."""
     return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """``text`` and ``carried``, all other columns in one, so that none can clash with a new one."""
+    rest = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    return documents.select(F.struct(*rest).alias("carried") if rest else F.lit(0).alias("carried"), "text")
+
+
+def unpacked(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` from ``packed`` rows; ``n_chars``, if there, is counted anew from ``text``."""
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        if name == "n_chars":
+            return F.length("text").cast(documents.schema[name].dataType).alias(name)
+        return F.col("carried")[name].alias(name)
+    return rows.select(*map(column, documents.columns))

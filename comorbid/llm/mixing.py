@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.llm.common import free_name, stored, words_of
+from comorbid.llm.common import free_name, packed, stored, unpacked, words_of
 
 #: Labelled documents that the classifier is fitted on, about; more are sampled down to this.
 MAX_LABELLED = 20_000
@@ -151,12 +151,14 @@ def mix(documents: DataFrame, model: DomainModel, weights: list[float], floor: f
         seed: int = 0, tokens: str | None = None) -> DataFrame:
     """``documents`` with each row repeated by its rate; a fraction is settled by a fixed draw.
 
-    With a floor of one, no document is dropped.  ``tokens`` is as in ``document_rates``.
+    With a floor of one, no document is dropped.  ``tokens`` is as in ``document_rates``.  Other columns
+    stay as they are, whatever their names; an empty table gives no rows.
     """
-    p, n = free_name(documents, "posteriors"), free_name(documents, "n_tokens")
-    scored = stored(model.posteriors(documents.withColumn(n, _n_tokens(tokens)), p), "posteriors")
-    steps = fit_rates(scored.select(F.col(n).alias("n_tokens"), F.col(p).alias("posteriors")), weights, floor, budget)
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in documents.columns]), F.lit(1 << 20)) / (1 << 20)
-    copies = F.array_repeat(F.lit(0), F.floor(rate(F.col(p), steps, floor) + draw).cast("int"))
-    copy = free_name(documents, "copy")
-    return scored.select(*documents.columns, F.explode(copies).alias(copy)).drop(copy)
+    carried = free_name(documents, "draw"), free_name(documents, "n_tokens")
+    rows = packed(documents.withColumns(dict(zip(carried, (draw, _n_tokens(tokens))))))
+    rows = rows.withColumns({"draw": F.col("carried")[carried[0]], "n_tokens": F.col("carried")[carried[1]]})
+    scored = stored(model.posteriors(rows), "posteriors")
+    steps = fit_rates(scored.select("n_tokens", "posteriors"), weights, floor, budget)
+    copies = F.array_repeat(F.lit(0), F.floor(rate(F.col("posteriors"), steps, floor) + F.col("draw")).cast("int"))
+    return unpacked(scored.withColumn("copy", F.explode(copies)), documents)

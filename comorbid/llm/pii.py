@@ -4,9 +4,9 @@ Formats come first: e-mail and internet addresses, card and phone numbers, and l
 miss identifiers of unknown form, so the entities found this way serve as seeds.  The words
 before a seed are a lexical pattern.  Patterns and the identifiers they introduce form a graph
 across all documents, which is scored in turns: a pattern is as good as the share of its
-identifiers that are trusted, an identifier as good as its best pattern.  Patterns that stay
-above the threshold then mark the other identifiers they introduce, which serve as seeds in turn
-until nothing new is found.
+identifiers that are trusted, and it trusts an unknown one as far as the best other pattern before it
+is good, so that no pattern can speak for itself.  Patterns that stay above the threshold then mark
+the other identifiers they introduce, which serve as seeds in turn until nothing new is found.
 
 The graph is built twice to stay thin next to the text.  First only identifier-like words, those
 with several digits, take part; this finds every pattern that can become good.  Then whatever
@@ -18,16 +18,17 @@ them too.  Identifiers leave their document as hashes.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Container, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comorbid.llm.common import free_name, stored
+from comorbid.llm.common import free_name, packed, stored, unpacked
 
 KINDS = ("email", "ip", "card", "phone")
 #: Found by format too, but not among the four basic kinds.
@@ -38,9 +39,11 @@ CONTEXT_WORDS, CONTEXT_CHARS = 2, 80
 MIN_DIGITS, MIN_DIGITS_MIXED = 5, 3
 TURNS = 3
 #: A pattern is used if it introduces this many different identifiers and this share is trusted.
-MIN_SUPPORT, MIN_CONFIDENCE = 3, 0.7
-#: With more other followers than this for each identifier-like one, all turns together leave a pattern below the threshold.
-MAX_OTHERS = 1 / (1 - (1 - MIN_CONFIDENCE) ** (1 / TURNS)) - 1
+MIN_SUPPORT, MIN_CONFIDENCE = 3, 0.6
+#: With more other followers than this for each identifier-like one, a pattern stays below the threshold.
+MAX_OTHERS = 1 / MIN_CONFIDENCE - 1
+#: Patterns that a task holds at once, each of at most ``CONTEXT_CHARS``; more are applied in several passes.
+MAX_PATTERNS = 200_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -154,6 +157,7 @@ def pattern_before(text: str, start: int) -> str | None:
 _LINK = pa.schema([("kind", pa.string()), ("pattern", pa.string()), ("instance", pa.int64()), ("plain", pa.bool_())])
 _LINK_DDL = "kind string, pattern string, instance bigint, plain boolean"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("by_format", pa.bool_())]))
+_MORE = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("kind", pa.string())]))
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
                       T.StructField("by_format", T.BooleanType())])
 
@@ -202,34 +206,52 @@ def _others(patterns) -> Callable[[], Callable[[str], Iterator[tuple]]]:
     return finder
 
 
+def _introduce(place: int, patterns):
+    """Add what the broadcast ``patterns`` introduce in the text, column number ``place``, to the last column."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds, lasts = patterns.value
+        for batch in batches:
+            found = [[*before, *({"first": a, "last": b, "kind": kinds[p]} for a, b, p in introduced(text.as_py() or "", kinds, lasts))]
+                     for text, before in zip(batch.column(place), batch.column(batch.num_columns - 1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, _MORE)], batch.schema.names)
+    return run
+
+
 def _mark(place: int, patterns):
-    """Batches with the text, which is column number ``place``, replaced by its spans at the end."""
-    def spans(text: str) -> list[dict]:
+    """Batches with the text, column number ``place``, and the last column replaced by the spans of both kinds."""
+    def spans(text: str, before: list[dict]) -> list[dict]:
         kinds, lasts = patterns.value
         seeds = formatted(text)
-        more = _apart(introduced(text, kinds, lasts), seeds) if kinds else ()
+        more = [(s["first"], s["last"], s["kind"]) for s in before]
+        more += [(a, b, kinds[p]) for a, b, p in introduced(text, kinds, lasts)] if kinds else []
         return [*({"kind": kind, "first": a, "last": b, "by_format": True} for kind, a, b in seeds),
-                *({"kind": kinds[pattern], "first": a, "last": b, "by_format": False} for a, b, pattern in more)]
+                *({"kind": kind, "first": a, "last": b, "by_format": False} for a, b, kind in _apart(sorted(more), seeds))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([spans(t.as_py() or "") for t in batch.column(place)], _SPANS)
-            names = [*batch.schema.names[:place], *batch.schema.names[place + 1:], "spans"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:place], *batch.columns[place + 1:], found], names)
+            found = pa.array([spans(t.as_py() or "", b) for t, b in zip(batch.column(place), batch.column(batch.num_columns - 1).to_pylist())], _SPANS)
+            names = [*batch.schema.names[:place], *batch.schema.names[place + 1:-1], "spans"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:place], *batch.columns[place + 1:-1], found], names)
     return run
 
 
 def _scores(links: DataFrame) -> DataFrame:
     """``(pattern, score, support, kind)`` after ``TURNS`` turns; ``kind`` is the usual one of its known identifiers."""
+    best_first = Window.partitionBy("instance").orderBy(F.desc("passed"), "pattern")
     for turn in range(TURNS):
         scores = links.groupBy("pattern").agg(F.avg("trust").alias("score"), F.count("*").alias("support"), F.mode("kind", True).alias("kind"))
         if turn == TURNS - 1:
             return scores
         # One chance identifier says little, so thin patterns pass on less trust than broad ones.
-        passed = scores.select("pattern", (F.col("score") * F.col("support") / (F.col("support") + 1)).alias("score"))
-        best = links.join(passed, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
-        trust = F.when(F.col("kind").isNotNull() | F.col("plain"), F.col("trust")).otherwise(F.col("best"))
-        links = stored(links.join(best, "instance").select("pattern", "instance", "plain", "kind", trust.alias("trust")), "pii")
+        passed = scores.select("pattern", (F.col("score") * F.col("support") / (F.col("support") + 1)).alias("passed"))
+        unknown = links.where("kind is null and not plain").select("pattern", "instance").join(passed, "pattern")
+        # The two best patterns hold the best one other than any given pattern.
+        best = (unknown.withColumn("place", F.row_number().over(best_first)).where("place <= 2").groupBy("instance")
+                .agg(F.max(F.when(F.col("place") == 1, F.col("pattern"))).alias("first"), F.max("passed").alias("best"),
+                     F.max(F.when(F.col("place") == 2, F.col("passed"))).alias("second")))
+        others = F.coalesce(F.when(F.col("pattern") == F.col("first"), F.col("second")).otherwise(F.col("best")), F.lit(0.0))
+        trust = F.when(F.col("kind").isNotNull() | F.col("plain"), F.col("trust")).otherwise(others)
+        links = stored(links.join(best, "instance", "left").select("pattern", "instance", "plain", "kind", trust.alias("trust")), "pii")
 
 
 def good_patterns(links: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -237,9 +259,8 @@ def good_patterns(links: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame
 
     ``links`` has ``kind`` (null for candidates), ``pattern``, ``instance`` and ``plain``, true for
     words of letters only, in lower case but for the first.  Identifiers of
-    a good pattern become known, with its kind and score, and may make further patterns good;
-    this goes on until no identifier is new.  Trust in the others starts from nothing each time,
-    or else a pattern could talk itself up.
+    a good pattern become known, with its kind, and may make further patterns good;
+    this goes on until no identifier is new.
     """
     links = links.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"), F.max("plain").alias("plain"))
     links = stored(links.withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)), "pii")
@@ -252,43 +273,53 @@ def good_patterns(links: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame
             return patterns.select("pattern", "kind", "support")
         links = stored(links.join(found, "instance", "left").select(
             "pattern", "instance", "plain", F.when(F.col("plain"), F.col("kind")).otherwise(F.coalesce("kind", "best.kind")).alias("kind"),
-            F.when(F.col("kind").isNull() & ~F.col("plain") & F.col("best").isNotNull(), F.col("best.score")).otherwise(F.col("trust")).alias("trust")), "pii")
+            F.when(F.col("kind").isNull() & ~F.col("plain") & F.col("best").isNotNull(), 1.0).otherwise(F.col("trust")).alias("trust")), "pii")
 
 
-def _shared(patterns: DataFrame, value: str):
-    """``value`` by pattern and the patterns' last words, for all tasks."""
-    values = {r.pattern: r[value] for r in patterns.collect()}
-    return patterns.sparkSession.sparkContext.broadcast((values, {p.split()[-1] for p in values}))
+def _shared(patterns: DataFrame, value: str) -> list:
+    """``value`` by pattern and the patterns' last words, for all tasks, in parts of bounded size."""
+    parts = max(1, math.ceil(patterns.count() / MAX_PATTERNS))
+    shared = []
+    for part in range(parts):
+        values = {r.pattern: r[value] for r in patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()}
+        shared.append(patterns.sparkSession.sparkContext.broadcast((values, {p.split()[-1] for p in values})))
+    return shared
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
     """The columns of ``documents`` without ``text``, and ``spans``.
 
     ``spans`` is an array of ``kind``, ``first``, ``last`` (code points, end exclusive) and
-    ``by_format``, false for what only a pattern gives away.  A null or empty text has none, equal
-    texts have equal ones, and an empty table gives no rows.  ``documents`` is read three times.
+    ``by_format``, false for what only a pattern gives away; a column of that name is replaced.  A
+    null or empty text has none, equal texts have equal ones, and an empty table gives no rows.
+    ``documents`` is read three times, more often if there are very many patterns.
     """
     links = stored(_links(documents, lambda: _surveyed), "pii")
     # Other followers raise no score above the threshold, but two identifiers may become three.
-    hopeful = _shared(good_patterns(links, min_support=2), "support")
-    if hopeful.value[0]:
-        links = links.union(_links(documents, _others(hopeful)))
-    patterns = _shared(good_patterns(links), "kind")
+    for hopeful in _shared(good_patterns(links, min_support=2), "support"):
+        if hopeful.value[0]:
+            links = links.union(_links(documents, _others(hopeful)))
+    *first, last = _shared(good_patterns(links), "kind")
+    documents = documents.drop("spans")
+    place, more = documents.columns.index("text"), free_name(documents, "more")
+    marked = documents.withColumn(more, F.array().cast("array<struct<first:bigint,last:bigint,kind:string>>"))
+    for patterns in first:
+        marked = stored(marked.mapInArrow(_introduce(place, patterns), marked.schema), "pii")
     schema = T.StructType([*(f for f in documents.schema.fields if f.name != "text"), T.StructField("spans", T.ArrayType(_SPAN))])
-    return documents.mapInArrow(_mark(documents.columns.index("text"), patterns), schema)
+    return marked.mapInArrow(_mark(place, last), schema)
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with each entity in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
     Overlapping entities become one, named after the first.  Null texts stay null; ``n_chars``, if
-    there, is counted anew.  Repeated rows are treated alike.
+    there, is counted anew.  Repeated rows are treated alike, other columns stay as they are, and an
+    empty table gives no rows.
     """
-    name = free_name(documents, "row")
-    rows = stored(documents.withColumn(name, F.monotonically_increasing_id()), "pii")
-    spans = find_entities(rows.select(name, "text")).where(F.size("spans") > 0)
-    joined = rows.join(spans.withColumnRenamed("spans", "_spans"), name, "left")
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"), s["kind"].alias("kind"))))
+    rows = stored(packed(documents).withColumn("row", F.monotonically_increasing_id()), "pii")
+    spans = find_entities(rows.select("row", "text")).where(F.size("spans") > 0)
+    joined = rows.join(spans, "row", "left")
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"), s["kind"].alias("kind"))))
 
     def add(state, s):
         fresh = s["first"] >= state["at"]
@@ -300,7 +331,4 @@ def redact(documents: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit([]).cast("array<string>").alias("parts"))
     text = F.aggregate(ordered, start, add, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))))
-    out = joined.withColumn("text", F.coalesce(text, F.col("text")))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    return unpacked(joined.withColumn("text", F.coalesce(text, F.col("text"))), documents)

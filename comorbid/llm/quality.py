@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.llm.common import words_of
+from comorbid.llm.common import packed, unpacked, words_of
 
 #: Characters that ordinary prose hardly uses.
 SYMBOLS = "#*$%&|<>"
@@ -75,7 +75,8 @@ def judge(documents: DataFrame) -> DataFrame:
     New columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``clean_text`` (lines that pass, in order), ``lost`` (share of characters
     removed), ``base_failed`` and ``kept``; a column of that name is replaced.  A null text counts
-    as empty.  Empty and very short texts are rejected; repeated rows get equal verdicts.
+    as empty.  Empty and very short texts are rejected; repeated rows get equal verdicts, and an empty
+    table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     out = documents.withColumns({"_words": words_of(text), "_lines": F.split(text, "\n", -1)})
@@ -108,12 +109,11 @@ def judge(documents: DataFrame) -> DataFrame:
 
 
 def clean(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with their failing lines removed and ``n_chars`` counted anew."""
-    judged = judge(documents)
+    """The documents that pass, with their failing lines removed and ``n_chars`` counted anew.
+
+    Other columns stay as they are, whatever their names; an empty table gives no rows.
+    """
+    judged = judge(packed(documents))
     # Generated rather than filtered: a filter would be moved below the statistics and compute them again.
     passed = F.explode(F.when(F.col("kept"), F.array("clean_text")).otherwise(F.array().cast("array<string>")))
-    kept = judged.withColumn("_passed", passed).withColumn("text", F.col("_passed"))
-    if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        kept = kept.withColumn("n_chars", F.length("text").cast(kind))
-    return kept.select(*documents.columns)
+    return unpacked(judged.select("carried", passed.alias("text")), documents)

@@ -26,8 +26,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from comorbid.llm.common import stored
+from comorbid.llm.common import packed, stored
 
 WINDOW = 35
 PHRASE = 6
@@ -145,6 +146,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     anywhere else, in the same or another row; this is judged on the texts as given, so no copy
     is spared.  The words left are joined by single spaces.  Null and empty texts become
     empty; texts shorter than a window keep all words; each repeated row is a copy of the others.
+    Columns named like the new ones are replaced, others stay; an empty table gives no rows.
     """
     key = F.xxhash64(F.lit(1), F.coalesce("text", F.lit("")))
     keyed = documents.select(key.alias("text_key"), "text")
@@ -160,9 +162,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     located = stored(one.mapInArrow(_locate(window), "text_key bigint, copies bigint, start array<int>, window array<bigint>"), "repeats")
     windows = located.select("text_key", "copies", F.inline(F.arrays_zip("start", "window")))
     twice = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    places = windows.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("_places"))
+    places = windows.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("places"))
 
-    joined = documents.withColumn("_key", key).join(places.withColumnRenamed("text_key", "_key"), "_key", "left")
-    source = joined.select(*documents.columns, "_places")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-    return source.mapInArrow(_cut(window, documents.columns.index("text")), f"{fields}, n_words bigint, n_removed bigint")
+    joined = packed(documents).withColumn("text_key", key).join(places, "text_key", "left")
+    source = joined.select("carried", "text", "places")
+    cut = source.mapInArrow(_cut(window, 1), T.StructType([*source.schema.fields[:2], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
+    new = ("n_words", "n_removed")
+    return cut.select(*(F.col("text") if c == "text" else F.col("carried")[c].alias(c) for c in documents.columns if c.lower() not in new), *new)

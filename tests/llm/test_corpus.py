@@ -250,3 +250,58 @@ def test_separator_scan_across_blocks(spark, scratch, block):
     np.array([], "<u2").tofile(f"{scratch}/b.bin")
     got = sorted((r.document, r.start, r.n_tokens, r.ended) for r in separators.count_tokens(spark, scratch, 9, 2, block).collect())
     assert got == [(0, 0, 2, True), (1, 3, 0, True), (2, 4, 4, True), (3, 9, 2, False)]
+
+
+CLASHING = ("kept", "_words", "_terms", "_features", "_spans", "spans", "_places", "_key", "row", "draw", "carried", "copy", "fp", "host")
+
+
+def test_other_columns_come_back_unchanged(spark, documents):
+    """Whatever columns a table has, operators that return its rows leave them alone."""
+    table = documents.select("*", *(F.concat(F.lit(c), F.col("doc_id")).alias(c) for c in CLASHING if c != "row"))
+    labelled = documents.select("text", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b").alias("domain"))
+    model = mixing.fit_domains(labelled, ["a", "b"])
+    for run in (quality.clean, near_duplicates.drop_near_duplicates, pii.redact, repeats.remove_repeats, lambda t: mixing.mix(t, model, [1, 1], floor=1.0)):
+        result = run(table)
+        assert result.columns[:len(table.columns)] == table.columns
+        rows = result.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in CLASHING if c != "row") and {r.row for r in rows} == {"x"}
+
+
+# The keys are made up for the test.
+@pytest.mark.parametrize("known, marked", [(8, 0), (9, 0), (24, 12)])
+def test_ordinary_words_are_not_personal_data(spark, known, marked):
+    """A pattern marks its other followers only if most of them are known."""
+    rows = [(f"Now look at {i:x}{'0123456789abcdef' * 2} here",) for i in range(known)] + [(f"Now look at Fig-{i} here",) for i in range(12)]
+    found = pii.find_entities(spark.createDataFrame(rows, "text string")).select(F.explode("spans").alias("s")).where("not s.by_format").count()
+    assert found == marked
+
+
+def test_many_patterns_are_applied_in_parts(spark, monkeypatch):
+    rows = [(f"{name} number: {x} and so on",) for name in ("badge", "member", "locker", "ticket")
+            for x in [*(f"{i}{'0123456789abcdef' * 2}" for i in range(5)), "K-1", "4417 229 118"]]
+    table = spark.createDataFrame(rows, "text string").withColumn("copy", F.col("text"))
+    whole = sorted(map(str, pii.find_entities(table).collect()))
+    monkeypatch.setattr(pii, "MAX_PATTERNS", 1)
+    assert sorted(map(str, pii.find_entities(table).collect())) == whole and str(whole).count("by_format=False") == 8
+
+
+BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def _passes(kind, found):
+    digits = [int(c) for c in found if c.isdigit()]
+    if kind == "ip":
+        return all(int(p) <= 255 for p in found.split("."))
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_formats_match_their_patterns():
+    """Random strings of the characters that addresses and numbers are made of."""
+    rng = random.Random(11)
+    for _ in range(4000):
+        text = "".join(rng.choice(["1", "23", "4111 1111 1111 1111", "256", ".", ".", "-", " ", "@", "a", "b.c", "+", "(", ")", "é", "\n", "0" * 9]) for _ in range(rng.randint(1, 25)))
+        expected = [(k, *m.span()) for k, p in BASE.items() for m in re.finditer(p, text) if _passes(k, m[0])]
+        assert [s for s in pii.formatted(text) if s[0] != pii.SECRET] == expected, text
