@@ -19,7 +19,7 @@ from comorbid.operators import models as M
 from comorbid.operators import onset as O
 from comorbid.operators import profile as P
 from comorbid.operators import quality as Q
-from comorbid.operators import suggest
+from comorbid.operators import similar, suggest, survival
 from comorbid.plans import store as S
 from comorbid.session import run_dir
 from comorbid.sources import tables as T
@@ -189,6 +189,16 @@ def first_diagnosis_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.first_diagnosis_offset(patient, diagnosis, P.profile_per_hospital_stay(patient, diagnosis))
 
 
+def comorbidity_onset_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    patient = _patient(spark, tables_dir, "hospitaladmitoffset")
+    diagnosis = _diagnosis(spark, tables_dir, "diagnosisoffset")
+    return O.comorbidity_onset_sequences(patient, diagnosis, P.profile_per_hospital_stay(patient, diagnosis))
+
+
+def weighted_comorbidity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weighted_comorbidity_score(_per_stay(spark, tables_dir))
+
+
 def late_onset_comorbidities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.late_onset_comorbidities(first_diagnosis_offset(spark, tables_dir))
 
@@ -300,6 +310,13 @@ def approx_persons_by_indicator(spark: SparkSession, tables_dir: str) -> DataFra
     return X.approx_persons_by_indicator(_patient(spark, tables_dir), _per_stay(spark, tables_dir))
 
 
+def study_feasibility_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the summaries per hospital to ``folder``, or a new one, and answers from them."""
+    target = folder or run_dir(spark, "person_sketches")
+    X.person_sketches(_patient(spark, tables_dir, "hospitalid"), _per_stay(spark, tables_dir)).write.parquet(target)
+    return X.study_feasibility_counts(spark.read.parquet(target), _hospital(spark, tables_dir))
+
+
 def sampled_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.sampled_prevalence(_patient(spark, tables_dir), _diagnosis(spark, tables_dir))
 
@@ -346,6 +363,18 @@ def match_deaths_to_survivors(spark: SparkSession, tables_dir: str) -> DataFrame
     return cohort.match_deaths_to_survivors(_patient_all(spark, tables_dir), _per_stay(spark, tables_dir))
 
 
+def survival_by_comorbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.survival_by_comorbidity(_patient_all(spark, tables_dir), _per_stay(spark, tables_dir))
+
+
+def similar_stay_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.similar_stay_outcomes(_patient_all(spark, tables_dir), _diagnosis(spark, tables_dir))
+
+
+def hospital_mortality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.hospital_mortality_ratio(_patient_all(spark, tables_dir), _per_stay(spark, tables_dir))
+
+
 # ---- the change feed ----------------------------------------------------------------------
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:

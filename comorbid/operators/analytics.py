@@ -129,6 +129,21 @@ def prevalence_rollup_region_hospital(patient: DataFrame, hospital: DataFrame,
                          .withColumn("hospitalid", F.lit(None).cast("bigint")).select(*cols)))
 
 
+# Points of each comorbidity in the van Walraven score for in-hospital death; others have none.
+DEATH_POINTS = {
+    "metastatic_cancer": 12, "liver_disease": 11, "lymphoma": 9, "congestive_heart_failure": 7, "paralysis": 7,
+    "other_neurological": 6, "weight_loss": 6, "cardiac_arrhythmias": 5, "renal_failure": 5, "fluid_electrolyte": 5,
+    "pulmonary_circulation": 4, "solid_tumor": 4, "chronic_pulmonary": 3, "coagulopathy": 3, "peripheral_vascular": 2,
+    "valvular_disease": -1, "blood_loss_anemia": -2, "deficiency_anemias": -2, "depression": -3, "obesity": -4, "drug_abuse": -7,
+}
+
+
+def weighted_comorbidity_score(per_stay: DataFrame) -> DataFrame:
+    """Sum of ``DEATH_POINTS`` over the comorbidities of each hospital stay."""
+    points = sum((F.col(name) * n for name, n in DEATH_POINTS.items()), F.lit(0))
+    return per_stay.select(STAY, points.cast("int").alias("score"))
+
+
 def comorbidity_count_distribution(per_stay: DataFrame) -> DataFrame:
     return (per_stay.select(indicator_count().alias("indicators"))
             .groupBy("indicators").agg(F.count(F.lit(1)).alias("stays")))
@@ -301,3 +316,6 @@ SELECT CAST(({indicator_sum}) AS INTEGER) AS indicators, COUNT(*) AS stays,
        CAST(SUM(died) AS BIGINT) AS deaths, SUM(died) / COUNT(*) AS mortality
 FROM per_stay JOIN outcome USING (patienthealthsystemstayid)
 WHERE died IS NOT NULL GROUP BY 1"""
+
+# ``{profile}`` stands for the statement of the profile per hospital stay, ``{points}`` for the sum of points.
+WEIGHTED_COMORBIDITY_SCORE_SQL = "SELECT patienthealthsystemstayid, CAST({points} AS INTEGER) FROM ({profile})"

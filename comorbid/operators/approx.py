@@ -7,10 +7,12 @@ holds a large share of all rows costs one small sketch per partition, not one hu
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comorbid.functions.classify import indicator_count, indicator_names_from_mask
+from comorbid.functions.classify import indicator_count, indicator_names, indicator_names_from_mask
 from comorbid.functions.rules import INDICATORS
 from comorbid.operators.analytics import comorbidity_prevalence, person_stays, stays_by
 from comorbid.operators.changes import lag_micros, utc_day
@@ -20,6 +22,10 @@ from comorbid.operators.sizing import broadcast_if_small
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers of stored sketches (relative standard deviation about 0.8%).
+SKETCH_LOG_SIZE = 14
+# What hospitals are grouped by.
+HOSPITAL_TRAITS = ("numbedscategory", "region", "teachingstatus")
 # Accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -96,3 +102,26 @@ def approx_arrival_lag_quantiles(valid_changes: DataFrame) -> DataFrame:
     return agg.select("day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
 
+
+def person_sketches(patient: DataFrame, per_stay: DataFrame) -> DataFrame:
+    """One mergeable sketch of the persons with each comorbidity at each hospital."""
+    persons = patient.select(STAY, "hospitalid", F.btrim(F.col(PERSON), F.lit(" ")).alias("person")).where("person is not null")
+    return (persons.join(per_stay.select(STAY, F.explode(indicator_names()).alias("indicator")), STAY)
+            .groupBy("hospitalid", "indicator").agg(F.hll_sketch_agg("person", SKETCH_LOG_SIZE).alias("persons")))
+
+
+def study_feasibility_counts(sketches: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Estimated persons with each comorbidity in every group of hospitals, from ``person_sketches`` alone.
+
+    Hospitals are grouped by every subset of their traits, null being a value of its own.  Sketches
+    are merged, so someone seen at several hospitals of a group is one person.
+    """
+    subsets = [s for n in range(len(HOSPITAL_TRAITS) + 1) for s in combinations(HOSPITAL_TRAITS, n)]
+    kinds = {f.name: f.dataType for f in hospital.schema.fields}
+    groups = F.inline(F.array(*(F.struct(
+        F.array(*map(F.lit, s)).cast("array<string>").alias("grouped_by"),
+        *((F.col(f"h.{t}") if t in s else F.lit(None).cast(kinds[t])).alias(t) for t in HOSPITAL_TRAITS)) for s in subsets)))
+    placed = sketches.join(hospital.select("hospitalid", F.struct(*HOSPITAL_TRAITS).alias("h")), "hospitalid", "left")
+    keys = ["grouped_by", *HOSPITAL_TRAITS, "indicator"]
+    merged = placed.select("indicator", "persons", groups).groupBy(*keys).agg(F.hll_union_agg("persons").alias("persons"))
+    return merged.select(*keys, F.hll_sketch_estimate("persons").cast("double").alias("approx_persons"))

@@ -6,6 +6,7 @@ A diagnosis *feeds* an indicator when its code sets one of the indicator's flags
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,43 @@ def late_onset_comorbidities(first_offsets: DataFrame) -> DataFrame:
                       .alias("share"))
 
 
+def onset_times(patient: DataFrame, diagnosis: DataFrame, per_stay: DataFrame) -> DataFrame:
+    """``(hospital stay, indicator, at)``: minutes from hospital admission to the first diagnosis behind it.
+
+    Only indicators equal to 1 in the stay's profile, and only those with a known time.
+    """
+    per_unit = (classify_diagnoses(diagnosis, "char5", UNIT, "diagnosisoffset").where(F.col(MASK) != 0)
+                .groupBy(UNIT, MASK).agg(F.min("diagnosisoffset").alias("first_offset")))
+    admitted = patient.select(UNIT, STAY, F.col("hospitaladmitoffset").cast("long").alias("admitted")).where(F.col(STAY).isNotNull())
+    fed = per_unit.join(admitted, UNIT).select(
+        STAY, (F.col("first_offset") - F.col("admitted")).alias("at"), F.explode(fed_indicator_names(F.col(MASK))).alias("indicator"))
+    present = indicators_long(per_stay, STAY).where(F.col("value") == 1).select(STAY, "indicator")
+    return fed.where("at is not null").groupBy(STAY, "indicator").agg(F.min("at").alias("at")).join(present, [STAY, "indicator"])
+
+
+def comorbidity_onset_sequences(patient: DataFrame, diagnosis: DataFrame, per_stay: DataFrame,
+                                min_per_mille: int = 2) -> DataFrame:
+    """Orders in which two or more comorbidities appear in at least so many of a thousand stays.
+
+    Comorbidities that start at the same minute have no order between them.
+    """
+    starts = onset_times(patient, diagnosis, per_stay)
+    together = starts.groupBy(STAY, "at").agg(F.collect_list("indicator").alias("names"))
+    histories = (together.groupBy(STAY).agg(F.array_sort(F.collect_list(F.struct("at", "names"))).alias("steps"))
+                 .where(F.size("steps") > 1).select(F.col("steps.names").alias("sequence")).persist())
+    try:
+        stays, long = per_stay.count(), histories.count()
+        fewest = max(-(-stays * min_per_mille // 1000), 1)
+        if long < fewest:
+            return per_stay.sparkSession.createDataFrame([], "sequence array<string>, stays bigint, support double")
+        # Half a stay below the limit, so that rounding cannot lift it above a whole number.
+        found = PrefixSpan(minSupport=(fewest - 0.5) / long, maxPatternLength=len(INDICATORS)).findFrequentSequentialPatterns(histories)
+        single = (F.size("sequence") > 1) & F.forall("sequence", lambda names: F.size(names) == 1)
+        return found.where(single).select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("stays"), (F.col("freq") / stays).alias("support"))
+    finally:
+        histories.unpersist()
+
+
 def profile_diff(before: DataFrame, after: DataFrame, left: str, right: str) -> DataFrame:
     """Per hospital stay and indicator where two per-stay profiles differ.
 

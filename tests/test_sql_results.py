@@ -9,10 +9,12 @@ import pytest
 
 from comorbid import jobs
 from comorbid.functions.sqltext import render
-from comorbid.operators import analytics, changes, history, profile, quality, suggest
+from comorbid.operators import analytics, changes, history, profile, quality, similar, suggest, survival
 from comorbid.plans import store
 
 C5, FULL = "char5", "full"
+PER_STAY = render(profile.PROFILE_PER_HOSPITAL_STAY_SQL, C5)
+POINTS = " + ".join(f"{n} * ({points})" for n, points in analytics.DEATH_POINTS.items())
 CASES = {
     "comorbidity_profile": render(profile.COMORBIDITY_PROFILE_SQL, C5),
     "comorbidity_profile_full": render(profile.COMORBIDITY_PROFILE_SQL, FULL),
@@ -52,6 +54,9 @@ CASES = {
     "stream_profile_updates": render(store.PROFILE_AFTER_CHANGES_SQL, C5),
     "diagnosis_version_history": history.DIAGNOSIS_VERSION_HISTORY_SQL,
     "suggest_missing_codes": render(suggest.SUGGEST_MISSING_CODES_SQL, FULL),
+    "survival_by_comorbidity": survival.SURVIVAL_BY_COMORBIDITY_SQL.replace("{profile}", PER_STAY),
+    "weighted_comorbidity_score": analytics.WEIGHTED_COMORBIDITY_SCORE_SQL.replace("{profile}", PER_STAY).replace("{points}", POINTS),
+    "similar_stay_outcomes": render(similar.SIMILAR_STAY_OUTCOMES_SQL, C5),
     "change_arrival_lag_daily": changes.CHANGE_ARRIVAL_LAG_DAILY_SQL,
 }
 TABLES = ("patient", "diagnosis", "hospital", "diagnosis_changes")
