@@ -24,6 +24,7 @@ from comorbid.plans import store as S
 from comorbid.session import run_dir
 from comorbid.sources import tables as T
 from comorbid.streaming import feed as F
+from comorbid.streaming import revisions
 
 
 def _patient(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -489,3 +490,17 @@ def stream_first_onset(spark: SparkSession, tables_dir: str, folder: str | None
     F.stream_first_onset(_change_stream(spark, tables_dir), _patient(spark, tables_dir),
                          f"{root}/onset", f"{root}/checkpoint").awaitTermination()
     return F.read_first_onsets(spark, f"{root}/onset")
+
+
+def stream_edit_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_sessions")
+    revisions.stream_edit_sessions(_change_stream(spark, tables_dir), _diagnosis(spark, tables_dir),
+                                   f"{root}/sessions", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/sessions")
+
+
+def stream_withdrawn_comorbidities(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or run_dir(spark, "stream_withdrawn")
+    revisions.stream_withdrawn_comorbidities(_change_stream(spark, tables_dir), _patient(spark, tables_dir), _diagnosis_all(spark, tables_dir),
+                                             f"{root}/history", f"{root}/checkpoint").awaitTermination()
+    return revisions.read_withdrawn_comorbidities(spark, f"{root}/history")

@@ -11,6 +11,7 @@ from comorbid import jobs
 from comorbid.functions.sqltext import render
 from comorbid.operators import analytics, changes, history, profile, quality, similar, suggest, survival
 from comorbid.plans import store
+from comorbid.streaming import revisions
 
 C5, FULL = "char5", "full"
 PER_STAY = render(profile.PROFILE_PER_HOSPITAL_STAY_SQL, C5)
@@ -57,6 +58,7 @@ CASES = {
     "survival_by_comorbidity": survival.SURVIVAL_BY_COMORBIDITY_SQL.replace("{profile}", PER_STAY),
     "weighted_comorbidity_score": analytics.WEIGHTED_COMORBIDITY_SCORE_SQL.replace("{profile}", PER_STAY).replace("{points}", POINTS),
     "similar_stay_outcomes": render(similar.SIMILAR_STAY_OUTCOMES_SQL, C5),
+    "stream_edit_sessions": revisions.STREAM_EDIT_SESSIONS_SQL,
     "change_arrival_lag_daily": changes.CHANGE_ARRIVAL_LAG_DAILY_SQL,
 }
 TABLES = ("patient", "diagnosis", "hospital", "diagnosis_changes")
