@@ -24,8 +24,8 @@ BITS = 64
 _LANES = (1 << 32) + 1
 #: Longest pair, in characters, that adds weight.
 _HEAVIEST = 16
-#: Ids that share a bucket when documents are put in order; it holds as many distinct ids at most.
-ORDER_WIDTH = 4096
+#: Documents are put in order in this number of buckets, squared.
+ORDER_WIDTH = 64
 #: Documents whose id is a multiple of this look for near fingerprints, within so many bits.
 SEARCH_EVERY, SEARCH_RADIUS = 100, 3
 
@@ -104,6 +104,20 @@ def with_near(prints: DataFrame) -> DataFrame:
             .union(prints.where(~searches).withColumn("near", F.lit(None).cast("array<string>"))))
 
 
+def _bucket(documents: DataFrame) -> Column:
+    """Number of a row's bucket: up to ``ORDER_WIDTH`` squared ranges of ``doc_id`` that hold about as many rows each."""
+    n = ORDER_WIDTH ** 2
+    cuts = documents.agg(F.percentile_approx("doc_id", [i / n for i in range(n)], 4 * n)).first()[0] or [0]
+    rows = [cuts[i:i + ORDER_WIDTH] for i in range(0, len(cuts), ORDER_WIDTH)]
+    table = F.expr(f"array({', '.join(f'array({str(row)[1:-1]})' for row in rows)})").cast("array<array<bigint>>")
+
+    def reached(bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda least: least <= F.col("doc_id")))
+
+    row = F.greatest(reached(F.transform(table, lambda bounds: bounds[0])), F.lit(1))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(row * (ORDER_WIDTH + 1) + reached(F.element_at(table, row)))
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """``(bucket, rank, doc_id, text, next_bucket, next_rank, next_text)``: each row and its successor.
 
@@ -112,19 +126,14 @@ def with_next(documents: DataFrame) -> DataFrame:
     shuffled once, to buckets of neighbouring ids; only rows at the edge of a bucket look for
     their successor elsewhere.
     """
-    bucket = F.coalesce(F.floor(F.col("doc_id") / ORDER_WIDTH), F.lit(-(1 << 60))).cast("long")
+    bucket = _bucket(documents)
     docs = documents.select(bucket.alias("bucket"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("bucket").orderBy("doc_id", "text")
     ranked = docs.withColumns({"rank": F.row_number().over(order), "next_text": F.lead("text").over(order)})
 
-    # The buckets in order: neighbours within a span of buckets first, then across spans.
-    spans = docs.select("bucket").distinct().withColumn("span", F.floor(F.col("bucket") / ORDER_WIDTH))
-    firsts = spans.groupBy("span").agg(F.min("bucket").alias("first"))
-    everything = Window.orderBy("span")  # one row for each ORDER_WIDTH ** 2 ids
-    firsts = firsts.select("span", F.coalesce(F.lead("first").over(everything), F.first("first").over(everything)).alias("after"))
-    within = Window.partitionBy("span").orderBy("bucket")
-    follow = spans.withColumn("next", F.lead("bucket").over(within)).join(firsts, "span").select(
-        "bucket", F.coalesce("next", "after").alias("next_bucket"))
+    everything = Window.orderBy("bucket")  # a row for each bucket, so a few thousand
+    follow = docs.select("bucket").distinct().select(
+        "bucket", F.coalesce(F.lead("bucket").over(everything), F.first("bucket").over(everything)).alias("next_bucket"))
 
     inner = ranked.where("next_text is not null").select(
         "bucket", "rank", "doc_id", "text", F.col("bucket").alias("next_bucket"), (F.col("rank") + 1).alias("next_rank"), "next_text")

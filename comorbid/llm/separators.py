@@ -37,16 +37,24 @@ def find_separators(blocks: DataFrame, separator: int, width: int) -> DataFrame:
     return blocks.mapInArrow(run, schema_with(blocks, "ends", T.ArrayType(T.LongType())))
 
 
-def count_tokens(spark: SparkSession, files: str, separator: int, width: int = 2, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(spark: SparkSession, files: str, separator: int, width: int = 2, block_ids: int = BLOCK_IDS,
+                 finished: DataFrame | None = None) -> DataFrame:
     """``(path, document, start, n_tokens, ended)`` for each document of the token files.
 
     ``files`` is a folder or pattern; ids are little-endian unsigned integers of ``width`` bytes.
     ``document`` counts from 0 in each file, ``start`` is the place of its first id, and
     ``n_tokens`` leaves the separator out, so two separators in a row enclose a document of 0.
+    ``finished`` has the ``path`` of each file to read; without it, all are read.  Give it where tasks
+    wrote the files, as lost ones leave parts of files behind.
+
     Ids after the last separator form a document that has not ``ended``.  Empty files give no rows; a
     file whose length is no multiple of ``width`` raises an error.
     """
     found = spark.read.format("binaryFile").load(files).select("path", "length")  # contents are not read
+    if finished is not None:
+        name = F.element_at(F.split("path", "/"), -1).alias("name")  # stores differ in how they write the folder
+        found = found.select("*", name).join(finished.select(name).distinct(), "name", "left_semi").drop("name")
+        found = stored(found, "separators")  # or else Spark would check the lengths first
     whole = F.when(F.col("length") % width == 0, F.col("length") / width)
     ids = F.coalesce(whole, F.raise_error(F.concat(F.lit("not a whole number of ids: "), "path")).cast("double")).cast("long")
     cut = found.select("path", ids.alias("n")).where("n > 0").select(

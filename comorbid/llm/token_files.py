@@ -16,6 +16,7 @@ attempts that succeeded, in order, so lost executors and repeated tasks leave no
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -67,9 +68,14 @@ def unpack(packed: bytes, bits: int) -> np.ndarray:
     return (rows.T & np.uint64((1 << bits) - 1)).astype("<u4").ravel()
 
 
+def address(path: str) -> str:
+    """A path as pyarrow writes it; Spark has other names for S3."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def open_file(path: str, write: bool = False):
     """A file in any store that pyarrow knows, by address or absolute path."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(address(path))
     if write:
         store.create_dir(os.path.dirname(name), recursive=True)
         return store.open_output_stream(name)

@@ -305,3 +305,42 @@ def test_formats_match_their_patterns():
         text = "".join(rng.choice(["1", "23", "4111 1111 1111 1111", "256", ".", ".", "-", " ", "@", "a", "b.c", "+", "(", ")", "é", "\n", "0" * 9]) for _ in range(rng.randint(1, 25)))
         expected = [(k, *m.span()) for k, p in BASE.items() for m in re.finditer(p, text) if _passes(k, m[0])]
         assert [s for s in pii.formatted(text) if s[0] != pii.SECRET] == expected, text
+
+
+def test_files_of_lost_tasks_are_ignored(spark, scratch):
+    np.array([5, 9, 6, 6, 9], "<u2").tofile(f"{scratch}/whole.bin")
+    with open(f"{scratch}/lost.bin", "wb") as file:
+        file.write(b"\x05\x00\x09")
+    finished = spark.createDataFrame([(f"{scratch}/whole.bin",)], "path string")
+    rows = separators.count_tokens(spark, scratch, 9, finished=finished).orderBy("document").collect()
+    assert [(r.document, r.n_tokens) for r in rows] == [(0, 1), (1, 2)]
+
+
+def test_documents_follow_each_other_however_their_ids_lie(spark, documents):
+    """Ids that are hashes, negative or null; the last document is followed by the first."""
+    table = documents.withColumn("doc_id", F.when(F.col("doc_id") != 3, F.xxhash64("doc_id")))
+    expected = sorted(((r.doc_id is not None, r.doc_id or 0, r.text or "") for r in table.collect()))
+    rows = fingerprints.with_next(table).collect()
+    assert sorted((r.text, r.next_text) for r in rows) == sorted((a[2], b[2]) for a, b in zip(expected, expected[1:] + expected[:1]))
+
+
+def test_fingerprints_follow_from_the_text_alone(documents, texts, empty):
+    import hashlib
+
+    whole = [t or "" for t in texts]
+    order = sorted([*range(len(texts)), 0])
+    after = {i: whole[order[(order.index(i) + order.count(i)) % len(order)]] for i in order[2:]}
+    rows = fingerprints.edit_sensitivity(documents).collect()
+    assert len(rows) == len(order) and fingerprints.edit_sensitivity(empty).count() == 0
+    prints = {}
+    for r in rows:
+        assert prints.setdefault(whole[r.doc_id], r.fingerprint) == r.fingerprint and r.n_chars == len(whole[r.doc_id])
+        if r.doc_id:
+            half = len(whole[r.doc_id]) // 2
+            edited = whole[r.doc_id][:len(whole[r.doc_id]) - half] + after[r.doc_id][:half]
+            assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_addresses_of_s3():
+    assert [token_files.address(p) for p in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://h/s3a", "/s3a://")] == [
+        "s3://b/x", "s3://b/x", "s3://b/x", "hdfs://h/s3a", "/s3a://"]
