@@ -3,13 +3,16 @@
 Hospital stay 100 has heart failure and complicated diabetes, 200 heart failure, 300 and 400 nothing.
 """
 
-from datetime import datetime
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from comorbid import jobs
+from comorbid.functions.rules import INDICATORS, flags_of_code
 from comorbid.operators import analytics, models
 from comorbid.sources.tables import SCHEMAS
 from conftest import DIAGNOSIS_DDL, PATIENT_DDL
@@ -171,3 +174,77 @@ def test_few_scans_and_nothing_left_cached(spark, tables):
     for job in (jobs.rule_flag_yield, jobs.mortality_model_auc, jobs.code_frequency):
         job(spark, tables).collect()
     assert cached().size() <= before
+
+
+# ---- against plain counts over the tables of the folder sf0.01 ------------------------------
+
+@pytest.fixture(scope="module")
+def profiles(spark, sf01):
+    return {r[0]: {n for n in INDICATORS if r[n]} for r in jobs.profile_per_hospital_stay(spark, sf01).collect()}
+
+
+def test_association_rules_match_plain_counts(spark, sf01, profiles):
+    def stays(names):
+        return sum(names <= have for have in profiles.values())
+
+    found = {(tuple(r.antecedent), r.consequent): r for r in jobs.comorbidity_association_rules(spark, sf01).collect()}
+    frequent = [set(r["items"]) for r in jobs.frequent_comorbidity_sets(spark, sf01).collect()]
+    expected = {(tuple(sorted(s - {y})), y): (stays(s), stays(s - {y}), stays({y})) for s in frequent if len(s) > 1 for y in s}
+    expected = {rule: n for rule, n in expected.items() if 2 * n[0] >= n[1]}
+    assert found.keys() == expected.keys() and expected
+    for rule, (both, before, after) in expected.items():
+        assert found[rule].support == pytest.approx(both / len(profiles)) and found[rule].confidence == pytest.approx(both / before)
+        assert found[rule].lift == pytest.approx(both / before / (after / len(profiles)))
+
+
+def test_flags_by_category_match_plain_counts(spark, sf01):
+    units = {r[0] for r in jobs.scan_patient(spark, sf01).collect()} - {None}
+    expected = Counter()
+    for r in spark.read.parquet(f"{sf01}/diagnosis.parquet").collect():
+        if r.patientunitstayid in units and r.icd9code:
+            category = (r.diagnosisstring or "").split("|")[0].strip(" ").lower() or "unknown"
+            expected.update((category, flag) for flag in flags_of_code(r.icd9code[:5].strip(", ")))
+    assert {(r.category, r.flag): r.diagnoses for r in jobs.flag_by_diagnosis_category(spark, sf01).collect()} == expected
+
+
+def test_lag_quantiles_are_close_in_rank(spark, sf01):
+    lags = defaultdict(list)
+    for r in jobs.ingest_change_feed(spark, sf01).selectExpr("date(changed_at) as day", "(unix_micros(arrived_at) - unix_micros(changed_at)) / 1e6 as lag").collect():
+        lags[r.day].append(r.lag)
+    rows = jobs.approx_arrival_lag_quantiles(spark, sf01).collect()
+    assert {r.day for r in rows} == lags.keys()
+    for r in rows:
+        day = sorted(lags[r.day])
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            low, high = bisect_left(day, value - 1e-6), bisect_right(day, value + 1e-6)
+            assert low < high and low - 1 <= (q + 0.01) * len(day) and high + 1 >= (q - 0.01) * len(day)
+
+
+def test_risks_follow_the_model(spark, sf01, profiles):
+    terms = {r.term: r.coefficient for r in jobs.mortality_model(spark, sf01).collect()}
+    rows = jobs.mortality_risk_scores(spark, sf01).collect()
+    assert {r[0] for r in rows} == profiles.keys()
+    for r in rows:
+        score = terms["intercept"] + sum(terms[n] for n in profiles[r[0]])
+        assert r.risk == pytest.approx(1 / (1 + np.exp(-score)), rel=1e-6)
+
+
+def test_clusters_are_tighter_than_one(spark, sf01, profiles):
+    clusters = {r[0]: r.cluster for r in jobs.comorbidity_clusters(spark, sf01).collect()}
+    assert clusters.keys() == profiles.keys() and set(clusters.values()) == set(range(8))
+    points = np.array([[n in profiles[s] for n in INDICATORS] for s in clusters], float)
+    names = np.array(list(clusters.values()))
+    centres = np.array([points[names == c].mean(axis=0) for c in range(8)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    # Everybody is in the nearest cluster, but for the few that the last step moved.
+    assert (distances.argmin(axis=1) == names).mean() > 0.98
+    assert distances.min(axis=1).sum() < 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_watermarked_counts_are_those_of_closed_hours(spark, sf01):
+    """One batch sees the whole feed, so no change is late and the last hours stay open."""
+    every = {tuple(r)[:2]: r.changes for r in jobs.stream_hourly_change_counts(spark, sf01).collect()}
+    closed = {tuple(r)[:2]: r.changes for r in jobs.stream_watermarked_counts(spark, sf01).collect()}
+    assert closed.items() <= every.items()
+    latest = max(hour for hour, _ in every)
+    assert {k for k in every if k[0] < latest - timedelta(hours=3)} <= closed.keys()
