@@ -1,9 +1,9 @@
 """Connected components of a graph held as a table of edges.
 
 Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014).  Every step is a grouped minimum and a join, so a node with very many
-neighbours is never gathered in one place, and the edges are written to shared storage after
-each round.
+Beyond" (2014).  Every step is a grouped minimum and a join.  Minima are written to shared storage
+before they are joined, so that Spark may split the edges of a node with very many neighbours, and
+so are the edges after each round.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = stored(least, "components")
     return (both.where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them; edges have a > b."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 

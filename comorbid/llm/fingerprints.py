@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _LANES = (1 << 32) + 1
 _HEAVIEST = 16
 #: Documents are put in order in this number of buckets, squared.
 ORDER_WIDTH = 64
+#: Most tables of permuted fingerprints.
+MAX_TABLES = 128
 #: Documents whose id is a multiple of this look for near fingerprints, within so many bits.
 SEARCH_EVERY, SEARCH_RADIUS = 100, 3
 
@@ -67,19 +70,27 @@ def as_hex(fp: Column) -> Column:
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
 
 
+def block_masks(distance: int, prints: int) -> list[int]:
+    """Bits to compare so that any two values within ``distance`` bits agree on one of the masks at least.
+
+    The bits are cut into blocks.  As differences spoil ``distance`` blocks at most, the others agree,
+    two or more.  The more ``prints`` there are, the more blocks, so that masks stay selective.
+    """
+    blocks = distance + 2
+    while 1 << BITS * (blocks - distance) // blocks < prints and comb(blocks + 1, distance) <= MAX_TABLES:
+        blocks += 1
+    edges = [BITS * i // blocks for i in range(blocks + 1)]
+    masks = [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in kept) for kept in combinations(range(blocks), blocks - distance)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     """``(query, fp)``: all values in ``prints.fp`` within ``radius`` bits of a value in ``queries.fp``.
 
-    Bits are cut into ``radius + 2`` blocks.  Any fingerprint to be found equals the query in two
-    of them at least, so there is a table for each pair of blocks, in which those two lead the
-    permuted fingerprint and form its key (Manku et al., 2007).  Distinct values are compared;
-    nulls match nothing.
+    There is a table for each of ``block_masks``, in which its bits lead the permuted fingerprint and
+    form its key (Manku et al., 2007).  Distinct values are compared; nulls match nothing.
     """
-    blocks = radius + 2
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
-    leads = [a | b for a, b in combinations(masks, 2)]
-    leads = [m - (1 << 64) if m >> 63 else m for m in leads]
+    leads = block_masks(radius, prints.count())
 
     def tables(df: DataFrame, name: str) -> DataFrame:
         lead = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m).cast("long")))

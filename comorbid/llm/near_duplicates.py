@@ -18,7 +18,6 @@ task of its own, so the search is complete however many fingerprints share a val
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from comorbid.llm.common import stored
 from comorbid.llm.components import connected_components
+from comorbid.llm.fingerprints import block_masks
 
 BITS = 64
 HASH_SEED = 42
@@ -160,13 +160,8 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
 
     The edges are a spanning forest of each bucket, not all pairs, and have the same components.
     """
-    blocks = max_distance + 2
-    edge = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [sum(((1 << edge[i + 1]) - (1 << edge[i])) for i in kept)
-             for kept in combinations(range(blocks), blocks - max_distance)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m).cast("bigint")))
-                     for i, m in enumerate(signed)])
+    masks = block_masks(max_distance, prints.count())
+    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m).cast("bigint"))) for i, m in enumerate(masks)])
     rows = prints.select("fp", F.explode(keys).alias("bucket"))
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")

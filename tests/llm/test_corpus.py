@@ -344,3 +344,14 @@ def test_fingerprints_follow_from_the_text_alone(documents, texts, empty):
 def test_addresses_of_s3():
     assert [token_files.address(p) for p in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://h/s3a", "/s3a://")] == [
         "s3://b/x", "s3://b/x", "s3://b/x", "hdfs://h/s3a", "/s3a://"]
+
+
+@pytest.mark.parametrize("prints", [10, 1 << 24, 1 << 40])
+def test_values_near_each_other_agree_on_a_mask(prints):
+    rng = random.Random(prints)
+    for distance in (0, 3, 4, 30):
+        masks = fingerprints.block_masks(distance, prints)
+        assert len(masks) <= max(fingerprints.MAX_TABLES, 496)
+        for _ in range(200):
+            spoiled = sum(1 << b for b in rng.sample(range(64), distance))
+            assert any(not spoiled & m for m in masks)
