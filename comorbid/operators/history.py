@@ -48,7 +48,8 @@ def diagnosis_version_history(diagnosis: DataFrame, changes: DataFrame) -> DataF
 def stay_version_masks(patient: DataFrame, diagnosis: DataFrame, changes: DataFrame) -> DataFrame:
     """``(hospital stay, flag mask, valid_from, valid_to)`` of every version that sets a flag."""
     raw = diagnosis.select("icd9code").union(changes.select("icd9code"))
-    codes = broadcast_if_small(code_dictionary(raw).where(F.col(MASK) != 0).select("icd9code", MASK))
+    # Codes without flags are left out afterwards; a filter before would classify every row, not every code.
+    codes = broadcast_if_small(code_dictionary(raw).select("icd9code", MASK)).where(F.col(MASK) != 0)
     stays = patient.select(UNIT, STAY).where(F.col(STAY).isNotNull())
     return (diagnosis_version_history(diagnosis, changes).select(UNIT, "icd9code", "valid_from", "valid_to")
             .join(codes, "icd9code").join(stays, UNIT).select(STAY, MASK, "valid_from", "valid_to"))
