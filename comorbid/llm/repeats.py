@@ -12,7 +12,8 @@ Comparing all windows of a corpus would move many times its size, so phrases go
    word of a window seen twice is marked.
 
 Equal texts are examined once and count as many times as they occur.  Counting combines before it
-shuffles, so a passage that a third of all documents share is no burden for any one task.
+shuffles, and windows seen twice are written to a table before the places are joined with them, so
+that Spark may split a passage that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -161,7 +162,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         F.first("copies").alias("copies"), F.first("text").alias("text"), F.first("phrases").alias("phrases"))
     located = stored(one.mapInArrow(_locate(window), "text_key bigint, copies bigint, start array<int>, window array<bigint>"), "repeats")
     windows = located.select("text_key", "copies", F.inline(F.arrays_zip("start", "window")))
-    twice = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    # Written first, so that Spark may split the join at a window that very many texts share.
+    twice = stored(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"), "repeats")
     places = windows.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("places"))
 
     joined = packed(documents).withColumn("text_key", key).join(places, "text_key", "left")
