@@ -12,7 +12,7 @@ Comparing all windows of a corpus would move many times its size, so phrases go
    word of a window seen twice is marked.
 
 Equal texts are examined once and count as many times as they occur.  Counting combines before it
-shuffles, and windows seen twice are written to a table before the places are joined with them, so
+shuffles, and what was seen twice is written to a table before the places are joined with it, so
 that Spark may split a passage that a third of all documents share.
 """
 
@@ -155,14 +155,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = stored(survey.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("phrases").alias("phrases")), "repeats")
     each = texts.select("text_key", "copies", F.explode("phrases").alias("phrase"))
     # A phrase elected twice in one text recurs too; the text's list holds it twice.
-    recurring = each.groupBy("phrase").agg(F.sum("copies").alias("n")).where("n > 1").select("phrase")
+    # Written before the join, like the windows below, so that Spark may split a very common phrase.
+    recurring = stored(each.groupBy("phrase").agg(F.sum("copies").alias("n")).where("n > 1").select("phrase"), "repeats")
     wanted = each.join(recurring, "phrase").groupBy("text_key").agg(F.first("copies").alias("copies"), F.collect_set("phrase").alias("phrases"))
 
     one = keyed.join(wanted, "text_key").groupBy("text_key").agg(
         F.first("copies").alias("copies"), F.first("text").alias("text"), F.first("phrases").alias("phrases"))
     located = stored(one.mapInArrow(_locate(window), "text_key bigint, copies bigint, start array<int>, window array<bigint>"), "repeats")
     windows = located.select("text_key", "copies", F.inline(F.arrays_zip("start", "window")))
-    # Written first, so that Spark may split the join at a window that very many texts share.
     twice = stored(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"), "repeats")
     places = windows.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("places"))
 
