@@ -4,12 +4,14 @@ A passage counts as repeated when a window of ``WINDOW`` words occurs at two pla
 Comparing all windows of a corpus would move many times its size, so phrases go first:
 
 1. Every window elects one short phrase, the one with the least hash, so equal windows elect equal
-   phrases and neighbouring windows mostly the same one.  Phrases elected at two places recur.
-2. Tasks compile the recurring phrases of their documents into an Aho-Corasick automaton, one
-   for each shard of documents, and stream the documents through it.  Each word is one character
-   there, so a phrase is a short string.
-3. Windows whose phrase was located are compared by 64-bit hash over the whole corpus, and every
-   word of a window seen twice is marked.
+   phrases and neighbouring windows mostly the same one.  Phrases elected at two places of the
+   corpus recur.
+2. A phrase is known by a number that spells it: ``CODE_BITS`` bits for each word.  Tasks compile the
+   corpus's recurring phrases from these numbers into Aho-Corasick automata, one for each shard of
+   documents, and stream the documents through them.  Only windows whose phrase an automaton
+   finds go on.  Different phrases may share a number; that costs time, never a wrong cut.
+3. These windows are compared by 128-bit hash over the whole corpus, and every word of a window seen
+   twice is marked.
 
 Equal texts are examined once and count as many times as they occur.  Counting combines before it
 shuffles, and what was seen twice is written to a table before the places are joined with it, so
@@ -33,11 +35,15 @@ from comorbid.llm.common import packed, stored
 
 WINDOW = 35
 PHRASE = 6
+#: Bits that stand for a word in the number of a phrase; ``PHRASE`` times as many fit a bigint.
+CODE_BITS = 10
 #: Words of the documents that share an automaton, about.
 SHARD_WORDS = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_SHIFTS = np.arange(PHRASE, dtype=np.uint64) * np.uint64(CODE_BITS)
+_CODE = np.uint64((1 << CODE_BITS) - 1)
 
 
 @lru_cache(2)
@@ -45,13 +51,16 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return numbers ^ (numbers >> np.uint64(32))
+
+
 def _hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` words."""
     size = 1 << (len(words) + 1).bit_length()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(int(_BASE), size)[:len(words)])])
-    runs = (sums[length:] - sums[:-length]) * _powers(int(_INVERSE), size)[:len(words) - length + 1]
-    runs ^= runs >> np.uint64(29)
-    return runs * np.uint64(0xBF58476D1CE4E5B9)
+    return _mixed((sums[length:] - sums[:-length]) * _powers(int(_INVERSE), size)[:len(words) - length + 1])
 
 
 def split(text: str | None) -> list[bytes]:
@@ -59,61 +68,75 @@ def split(text: str | None) -> list[bytes]:
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    """128 bits for each word, as two rows of numbers."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T.copy()
+
+
+def elected(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the phrase at each place, and the place of the phrase that each window elects."""
+    if len(codes) < window:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    count = len(codes) - PHRASE + 1
+    phrases = np.zeros(count, np.uint64)
+    for i, shift in enumerate(_SHIFTS):
+        phrases |= codes[i:i + count] << shift
+    choices = np.lib.stride_tricks.sliding_window_view(_mixed(phrases), window - PHRASE + 1)
+    return phrases, choices.argmin(axis=1) + np.arange(len(choices))
 
 
-def elected(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the phrase at each place, and the place of the phrase that each window elects."""
-    phrases = _hash_runs(words, PHRASE)
-    choices = np.lib.stride_tricks.sliding_window_view(phrases, window - PHRASE + 1)
-    return phrases, choices.argmin(axis=1) + np.arange(len(choices))
+def _spelled(codes: np.ndarray) -> str:
+    """One character for each word code."""
+    return (codes.ravel() + np.uint64(0x100)).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def compile_phrases(phrases: np.ndarray) -> ahocorasick.Automaton:
+    """The automaton that finds the phrases with the given numbers."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    line = _spelled((phrases[:, None] >> _SHIFTS) & _CODE)
+    for i in range(0, len(line), PHRASE):
+        automaton.add_word(line[i:i + PHRASE])
+    automaton.make_automaton()
+    return automaton
 
 
 def _survey(window: int):
-    """Key, number of words and elected phrases of each text."""
+    """Key and elected phrases of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in batch.column(1):
-                words = hash_words(split(text.as_py()))
-                phrases, at = elected(words, window) if len(words) >= window else (words, np.zeros(0, int))
+                phrases, at = elected(hash_words(split(text.as_py()))[0] & _CODE, window)
                 found.append(phrases[np.unique(at)].view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["text_key", "phrases"])
     return run
 
 
 def _locate(window: int):
-    """Places and hashes of the windows whose elected phrase the automaton finds."""
-    def shard(texts: list[np.ndarray], recurring: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        automaton, prepared = ahocorasick.Automaton(), []
-        for words, wanted in zip(texts, recurring):
-            phrases, at = elected(words, window)
-            # One character for each word, from planes without surrogates.
-            line = (words % np.uint64(0xD0000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
-            for i in np.unique(at)[np.isin(phrases[np.unique(at)], wanted)].tolist():
-                automaton.add_word(line[i:i + PHRASE], PHRASE)
-            prepared.append((words, at, line))
-        automaton.make_automaton()
-        for words, at, line in prepared:
-            located = np.zeros(len(words), bool)
-            if len(automaton):
-                located[[end + 1 - size for end, size in automaton.iter(line)]] = True
-            starts = np.flatnonzero(located[at])
-            yield starts, _hash_runs(words, window)[starts].view(np.int64)
+    """Places and hashes of the windows whose elected phrase the shard's automaton finds."""
+    def shard(texts: list[np.ndarray], recurring: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        automaton = compile_phrases(np.unique(recurring).view(np.uint64))
+        for words in texts:
+            codes = words[0] & _CODE
+            located = np.zeros(len(codes), bool)
+            located[[end + 1 - PHRASE for end, _ in automaton.iter(_spelled(codes))]] = True
+            starts = np.flatnonzero(located[elected(codes, window)[1]])
+            yield starts, *(_hash_runs(half, window)[starts].view(np.int64) for half in words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, held, size, out = 0, [], 0, []
             for i, text in enumerate(batch.column(2)):
                 held.append(hash_words(split(text.as_py())))
-                size += len(held[-1])
+                size += held[-1].shape[1]
                 if size >= SHARD_WORDS or i == batch.num_rows - 1:
-                    wanted = [np.array(x.as_py(), np.int64).view(np.uint64) for x in batch.column(3)[first:i + 1]]
-                    out += shard(held, wanted)
+                    recurring = batch.column(3)[first:i + 1].flatten().to_numpy(zero_copy_only=False)
+                    out += shard(held, recurring)
                     first, held, size = i + 1, [], 0
-            places, hashes = zip(*out) if out else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(places, pa.list_(pa.int32())),
-                                              pa.array(hashes, pa.list_(pa.int64()))], ["text_key", "copies", "start", "window"])
+            starts, high, low = zip(*out) if out else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(starts, pa.list_(pa.int32())),
+                 pa.array(high, pa.list_(pa.int64())), pa.array(low, pa.list_(pa.int64()))],
+                ["text_id", "copies", "start", "high", "low"])
     return run
 
 
@@ -149,22 +172,26 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     empty; texts shorter than a window keep all words; each repeated row is a copy of the others.
     Columns named like the new ones are replaced, others stay; an empty table gives no rows.
     """
-    key = F.xxhash64(F.lit(1), F.coalesce("text", F.lit("")))
+    key = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     keyed = documents.select(key.alias("text_key"), "text")
-    survey = keyed.mapInArrow(_survey(window), "text_key bigint, phrases array<bigint>")
-    texts = stored(survey.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("phrases").alias("phrases")), "repeats")
-    each = texts.select("text_key", "copies", F.explode("phrases").alias("phrase"))
+    survey = keyed.mapInArrow(_survey(window), "text_key binary, phrases array<bigint>")
+    # Written with its numbers, so that a repeated task finds the same ones.
+    texts = stored(survey.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("phrases").alias("phrases"))
+                   .withColumn("text_id", F.monotonically_increasing_id()), "repeats")
+    each = texts.select("text_id", "copies", F.explode("phrases").alias("phrase"))
     # A phrase elected twice in one text recurs too; the text's list holds it twice.
     # Written before the join, like the windows below, so that Spark may split a very common phrase.
     recurring = stored(each.groupBy("phrase").agg(F.sum("copies").alias("n")).where("n > 1").select("phrase"), "repeats")
-    wanted = each.join(recurring, "phrase").groupBy("text_key").agg(F.first("copies").alias("copies"), F.collect_set("phrase").alias("phrases"))
-
-    one = keyed.join(wanted, "text_key").groupBy("text_key").agg(
-        F.first("copies").alias("copies"), F.first("text").alias("text"), F.first("phrases").alias("phrases"))
-    located = stored(one.mapInArrow(_locate(window), "text_key bigint, copies bigint, start array<int>, window array<bigint>"), "repeats")
-    windows = located.select("text_key", "copies", F.inline(F.arrays_zip("start", "window")))
-    twice = stored(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"), "repeats")
-    places = windows.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("places"))
+    wanted = each.select("text_id", "phrase").join(recurring, "phrase").groupBy("text_id").agg(F.collect_set("phrase").alias("phrases"))
+
+    searched = texts.drop("phrases").join(wanted, "text_id")
+    one = keyed.join(searched, "text_key").groupBy("text_key").agg(
+        *(F.first(c).alias(c) for c in ("text_id", "copies", "text", "phrases"))).drop("text_key")
+    located = stored(one.mapInArrow(_locate(window), "text_id bigint, copies bigint, start array<int>, high array<bigint>, low array<bigint>"), "repeats")
+    windows = located.select("text_id", "copies", F.inline(F.arrays_zip("start", "high", "low")))
+    twice = stored(windows.groupBy("high", "low").agg(F.sum("copies").alias("n")).where("n > 1").select("high", "low"), "repeats")
+    places = (windows.join(twice, ["high", "low"]).groupBy("text_id").agg(F.collect_list("start").alias("places"))
+              .join(texts.select("text_id", "text_key"), "text_id").drop("text_id"))
 
     joined = packed(documents).withColumn("text_key", key).join(places, "text_key", "left")
     source = joined.select("carried", "text", "places")

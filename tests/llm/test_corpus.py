@@ -144,6 +144,14 @@ def test_repeated_passages_match_all_windows(documents, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_automaton_finds_phrases_by_their_numbers(texts):
+    codes = repeats.hash_words(_words(texts[0]))[0] % 1024
+    phrases, at = repeats.elected(codes, 12)
+    wanted = phrases[at[::5]]
+    found = {end + 1 - repeats.PHRASE for end, _ in repeats.compile_phrases(np.unique(wanted)).iter("".join(chr(0x100 + int(c)) for c in codes))}
+    assert found == set(np.flatnonzero(np.isin(phrases, wanted)).tolist())
+
+
 # Names, numbers and keys below are made up for the test.
 def test_personal_data_by_format_and_context(spark):
     known = "0123456789abcdef0123456789abcdef"
