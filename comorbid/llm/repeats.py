@@ -10,8 +10,9 @@ Comparing all windows of a corpus would move many times its size, so phrases go
    corpus's recurring phrases from these numbers into Aho-Corasick automata, one for each shard of
    documents, and stream the documents through them.  Only windows whose phrase an automaton
    finds go on.  Different phrases may share a number; that costs time, never a wrong cut.
-3. These windows are compared by 128-bit hash over the whole corpus, and every word of a window seen
-   twice is marked.
+3. Neighbouring windows with the same phrase form a run.  Equal runs are counted first, then the
+   windows of different runs, by 128-bit hash over the whole corpus; so a passage with many copies
+   is compared window by window just once.  Every word of a window seen twice is marked.
 
 Equal texts are examined once and count as many times as they occur.  Counting combines before it
 shuffles, and what was seen twice is written to a table before the places are joined with it, so
@@ -112,31 +113,41 @@ def _survey(window: int):
 
 
 def _locate(window: int):
-    """Places and hashes of the windows whose elected phrase the shard's automaton finds."""
-    def shard(texts: list[np.ndarray], recurring: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows whose elected phrase the shard's automaton finds: place, key and window hashes."""
+    def shard(ids: np.ndarray, copies: np.ndarray, texts: list[np.ndarray], recurring: np.ndarray) -> Iterator[pa.RecordBatch]:
         automaton = compile_phrases(np.unique(recurring).view(np.uint64))
-        for words in texts:
+        for text_id, count, words in zip(ids, copies, texts):
             codes = words[0] & _CODE
             located = np.zeros(len(codes), bool)
             located[[end + 1 - PHRASE for end, _ in automaton.iter(_spelled(codes))]] = True
-            starts = np.flatnonzero(located[elected(codes, window)[1]])
-            yield starts, *(_hash_runs(half, window)[starts].view(np.int64) for half in words)
+            at = elected(codes, window)[1]
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1, [len(at)]])
+            found = located[at[edges[:-1]]]
+            first, last = edges[:-1][found], edges[1:][found] - 1
+            sizes = last - first + 1
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            keys, lists = [], []
+            for half in words:
+                hashes = _hash_runs(half, window)
+                # The first and the last window of a run hold all of its words.
+                keys.append(_mixed(hashes[first] * _BASE + hashes[last] + sizes.astype(np.uint64)).view(np.int64))
+                lists.append(pa.ListArray.from_arrays(offsets, hashes[located[at]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), text_id)), pa.array(np.full(len(first), count)), pa.array(first, pa.int32()), *map(pa.array, keys), *lists],
+                ["text_id", "copies", "start", "run_high", "run_low", "high", "low"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, held, size, out = 0, [], 0, []
+            ids, copies = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            first, held, size = 0, [], 0
             for i, text in enumerate(batch.column(2)):
                 held.append(hash_words(split(text.as_py())))
                 size += held[-1].shape[1]
                 if size >= SHARD_WORDS or i == batch.num_rows - 1:
                     recurring = batch.column(3)[first:i + 1].flatten().to_numpy(zero_copy_only=False)
-                    out += shard(held, recurring)
+                    runs = pa.Table.from_batches(shard(ids[first:i + 1], copies[first:i + 1], held, recurring))
+                    yield from runs.combine_chunks().to_batches()
                     first, held, size = i + 1, [], 0
-            starts, high, low = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(starts, pa.list_(pa.int32())),
-                 pa.array(high, pa.list_(pa.int64())), pa.array(low, pa.list_(pa.int64()))],
-                ["text_id", "copies", "start", "high", "low"])
     return run
 
 
@@ -182,15 +193,23 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     # A phrase elected twice in one text recurs too; the text's list holds it twice.
     # Written before the join, like the windows below, so that Spark may split a very common phrase.
     recurring = stored(each.groupBy("phrase").agg(F.sum("copies").alias("n")).where("n > 1").select("phrase"), "repeats")
-    wanted = each.select("text_id", "phrase").join(recurring, "phrase").groupBy("text_id").agg(F.collect_set("phrase").alias("phrases"))
+    wanted = each.drop("copies").join(recurring, "phrase").groupBy("text_id").agg(F.collect_set("phrase").alias("phrases"))
 
     searched = texts.drop("phrases").join(wanted, "text_id")
     one = keyed.join(searched, "text_key").groupBy("text_key").agg(
         *(F.first(c).alias(c) for c in ("text_id", "copies", "text", "phrases"))).drop("text_key")
-    located = stored(one.mapInArrow(_locate(window), "text_id bigint, copies bigint, start array<int>, high array<bigint>, low array<bigint>"), "repeats")
-    windows = located.select("text_id", "copies", F.inline(F.arrays_zip("start", "high", "low")))
+    located = stored(one.mapInArrow(_locate(window), "text_id bigint, copies bigint, start int, run_high bigint, run_low bigint, "
+                                                     "high array<bigint>, low array<bigint>"), "repeats")
+    run = ["run_high", "run_low"]
+    runs = stored(located.groupBy(*run).agg(F.sum("copies").alias("copies"), F.first("high").alias("high"), F.first("low").alias("low")), "repeats")
+    windows = (runs.select(*run, "copies", F.posexplode(F.arrays_zip("high", "low")).alias("offset", "window"))
+               .select(*run, "copies", "offset", "window.high", "window.low"))
     twice = stored(windows.groupBy("high", "low").agg(F.sum("copies").alias("n")).where("n > 1").select("high", "low"), "repeats")
-    places = (windows.join(twice, ["high", "low"]).groupBy("text_id").agg(F.collect_list("start").alias("places"))
+    # All windows of a run with copies repeat; those of a single run may lie in another run too.
+    copied = runs.where("copies > 1").select(*run, F.sequence(F.lit(0), F.size("high") - 1).alias("offsets"))
+    single = windows.where("copies = 1").join(twice, ["high", "low"]).groupBy(*run).agg(F.collect_list("offset").alias("offsets"))
+    places = (located.select("text_id", "start", *run).join(copied.unionByName(single), run)
+              .groupBy("text_id").agg(F.flatten(F.collect_list(F.transform("offsets", lambda o: o + F.col("start")))).alias("places"))
               .join(texts.select("text_id", "text_key"), "text_id").drop("text_id"))
 
     joined = packed(documents).withColumn("text_key", key).join(places, "text_key", "left")
