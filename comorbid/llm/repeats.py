@@ -34,9 +34,10 @@ from pyspark.sql import types as T
 from comorbid.llm.common import packed, stored
 
 WINDOW = 35
-PHRASE = 6
+#: Words of a phrase.  Shorter ones recur in many passages that do not.
+PHRASE = 12
 #: Bits that stand for a word in the number of a phrase; ``PHRASE`` times as many fit a bigint.
-CODE_BITS = 10
+CODE_BITS = 5
 #: Words of the documents that share an automaton, about.
 SHARD_WORDS = 1 << 17
 
@@ -166,7 +167,7 @@ def _cut(window: int, place: int):
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` without repeated passages, plus ``n_words`` and ``n_removed``.
 
-    A word goes if it lies in a window of ``window`` words (more than ``PHRASE``) that also starts
+    A word goes if it lies in a window of ``window`` words (``PHRASE`` at least) that also starts
     anywhere else, in the same or another row; this is judged on the texts as given, so no copy
     is spared.  The words left are joined by single spaces.  Null and empty texts become
     empty; texts shorter than a window keep all words; each repeated row is a copy of the others.

@@ -133,20 +133,21 @@ def test_components_of_a_chain(spark):
     assert got == {**{i: 0 for i in range(1, 41)}, 51: 50}
 
 
-def test_repeated_passages_match_all_windows(documents, texts, empty):
+@pytest.mark.parametrize("size", [12, 17])
+def test_repeated_passages_match_all_windows(documents, texts, empty, size):
     rows = documents.select("doc_id").collect()
-    seen = collections.Counter(tuple(_words(texts[r.doc_id])[i:i + 12]) for r in rows for i in range(len(_words(texts[r.doc_id])) - 11))
-    for r in repeats.remove_repeats(documents, window=12).collect():
+    seen = collections.Counter(tuple(_words(texts[r.doc_id])[i:i + size]) for r in rows for i in range(len(_words(texts[r.doc_id])) - size + 1))
+    for r in repeats.remove_repeats(documents, window=size).collect():
         words = _words(texts[r.doc_id])
-        covered = {i + k for i in range(len(words) - 11) if seen[tuple(words[i:i + 12])] > 1 for k in range(12)}
+        covered = {i + k for i in range(len(words) - size + 1) if seen[tuple(words[i:i + size])] > 1 for k in range(size)}
         assert (r.n_words, r.n_removed) == (len(words), len(covered))
         assert r.text == " ".join(w.decode() for i, w in enumerate(words) if i not in covered)
     assert repeats.remove_repeats(empty).count() == 0
 
 
 def test_automaton_finds_phrases_by_their_numbers(texts):
-    codes = repeats.hash_words(_words(texts[0]))[0] % 1024
-    phrases, at = repeats.elected(codes, 12)
+    codes = repeats.hash_words(_words(texts[0]))[0] % (1 << repeats.CODE_BITS)
+    phrases, at = repeats.elected(codes, 20)
     wanted = phrases[at[::5]]
     found = {end + 1 - repeats.PHRASE for end, _ in repeats.compile_phrases(np.unique(wanted)).iter("".join(chr(0x100 + int(c)) for c in codes))}
     assert found == set(np.flatnonzero(np.isin(phrases, wanted)).tolist())
