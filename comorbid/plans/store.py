@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from comorbid.operators.changes import (
     affected_unit_stays,
     apply_diagnosis_changes,
-    apply_winners,
-    valid_changes,
-    winning_changes,
+    usable_changes,
 )
 from comorbid.operators.changes import MERGED_DIAGNOSIS_SQL
 from comorbid.operators.profile import LINKED_SQL, STAY, UNIT, comorbidity_profile
@@ -140,11 +138,9 @@ def incremental_profile_refresh(patient: DataFrame, diagnosis: DataFrame, change
     """
     spark = patient.sparkSession
     check_target(merged_target, inputs)
-    valid = valid_changes(changes)
-    merged = apply_winners(diagnosis, winning_changes(valid))
-    merged.write.mode("overwrite").parquet(merged_target)
+    apply_diagnosis_changes(diagnosis, changes).write.mode("overwrite").parquet(merged_target)
     merged = conform(spark.read.parquet(merged_target), "diagnosis")
-    units = affected_unit_stays(diagnosis, valid)
+    units = affected_unit_stays(diagnosis, usable_changes(changes))
     refresh_profile_for_units(patient, merged, units, target, next_version(spark, target), mode)
     return read_table_at(spark, target, STAY)
 
