@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from comorbid.functions.classify import mask_has
 from comorbid.functions.rules import FLAG_BIT, INDICATOR_RULES, flags_bits
-from comorbid.operators.changes import DIAGNOSIS_COLUMNS, VALID_CHANGES_SQL, valid_changes
+from comorbid.operators.changes import DIAGNOSIS_COLUMNS, VALID_CHANGES_SQL, usable_changes
 from comorbid.operators.profile import MASK, STAY, UNIT, code_dictionary
 from comorbid.operators.sizing import broadcast_if_small
 from comorbid.sources.tables import conform
@@ -25,24 +25,27 @@ from comorbid.sources.tables import conform
 ID = "diagnosisid"
 
 
-def diagnosis_version_history(diagnosis: DataFrame, changes: DataFrame) -> DataFrame:
+def diagnosis_version_history(diagnosis: DataFrame, changes: DataFrame, columns=DIAGNOSIS_COLUMNS) -> DataFrame:
     """Every version of each diagnosis, numbered, with ``valid_from`` and ``valid_to``.
 
     The row in ``diagnosis`` is the first version and has no start; versions without an end are
     current.  Deletes end a version and start none.  Of changes to a diagnosis at the same time only
-    the last in the feed applies.
+    the last in the feed applies.  Fewer ``columns`` make the shuffle smaller.
     """
-    image = F.struct(*DIAGNOSIS_COLUMNS)
-    first = conform(diagnosis, "diagnosis").dropDuplicates([ID]).select(
-        ID, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("exists"), image.alias("image"))
-    later = (valid_changes(changes).withColumn("applied", F.struct((F.col("op") != "delete").alias("exists"), image.alias("image")))
-             .groupBy(ID, F.col("changed_at").alias("valid_from")).agg(F.max_by("applied", "change_seq").alias("applied"))
-             .select(ID, "valid_from", "applied.*"))
-    in_time = Window.partitionBy(ID).orderBy(F.asc_nulls_first("valid_from"))
-    rows = first.unionByName(later).select(
+    image = F.struct(*(c for c in columns if c != ID)).alias("image")
+    first = conform(diagnosis, "diagnosis", [ID, *(c for c in columns if c != ID)]).select(
+        ID, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("changed"), F.lit(0).cast("bigint").alias("change_seq"),
+        F.struct(F.lit(True).alias("exists"), image).alias("applied"))
+    later = usable_changes(changes).select(
+        ID, F.col("changed_at").alias("valid_from"), F.lit(True).alias("changed"), "change_seq",
+        F.struct((F.col("op") != "delete").alias("exists"), image).alias("applied"))
+    # One shuffle brings together all that happened to a diagnosis; copies and overruled changes go after it.
+    applied = first.union(later).repartition(ID).groupBy(ID, "valid_from", "changed").agg(F.max_by("applied", "change_seq").alias("applied"))
+    in_time = Window.partitionBy(ID).orderBy(F.asc_nulls_first("valid_from"), "changed")
+    rows = applied.select(
         "*", F.lead("valid_from").over(in_time).alias("valid_to"),
-        F.count_if("exists").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"))
-    return rows.where("exists").select(ID, "version", "valid_from", "valid_to", *(f"image.{c}" for c in DIAGNOSIS_COLUMNS if c != ID))
+        F.count_if("applied.exists").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"))
+    return rows.where("applied.exists").select(ID, "version", "valid_from", "valid_to", *(f"applied.image.{c}" for c in columns if c != ID))
 
 
 def stay_version_masks(patient: DataFrame, diagnosis: DataFrame, changes: DataFrame) -> DataFrame:

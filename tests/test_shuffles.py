@@ -32,3 +32,7 @@ def tables(spark):
 
 def test_changes_and_diagnoses_meet_in_one_shuffle(spark, tables):
     assert _plan(C.apply_diagnosis_changes(*tables[1:])).count("Exchange") == 1
+
+
+def test_versions_need_one_shuffle(spark, tables):
+    assert _plan(history.diagnosis_version_history(*tables[1:])).count("Exchange") == 1
