@@ -54,7 +54,7 @@ def stay_version_masks(patient: DataFrame, diagnosis: DataFrame, changes: DataFr
     # Codes without flags are left out afterwards; a filter before would classify every row, not every code.
     codes = broadcast_if_small(code_dictionary(raw).select("icd9code", MASK)).where(F.col(MASK) != 0)
     stays = patient.select(UNIT, STAY).where(F.col(STAY).isNotNull())
-    return (diagnosis_version_history(diagnosis, changes).select(UNIT, "icd9code", "valid_from", "valid_to")
+    return (diagnosis_version_history(diagnosis, changes, (UNIT, "icd9code")).select(UNIT, "icd9code", "valid_from", "valid_to")
             .join(codes, "icd9code").join(stays, UNIT).select(STAY, MASK, "valid_from", "valid_to"))
 
 
@@ -70,10 +70,10 @@ def indicator_periods(masks: DataFrame, hierarchies: bool = True) -> DataFrame:
         return F.when((parts["sets"] + parts["clears"]) > 0, parts)
 
     long = masks.select(STAY, "valid_from", "valid_to", F.inline(F.array_compact(F.array(*(fed(*rule) for rule in INDICATOR_RULES)))))
-    starts = long.select(STAY, "indicator", F.col("valid_from").alias("at"), "sets", "clears")
-    ends = long.where("valid_to is not null").select(
-        STAY, "indicator", F.col("valid_to").alias("at"), (-F.col("sets")).alias("sets"), (-F.col("clears")).alias("clears"))
-    steps = starts.unionByName(ends).groupBy(STAY, "indicator", "at").agg(F.sum("sets").alias("sets"), F.sum("clears").alias("clears"))
+    start = F.struct(F.col("valid_from").alias("at"), "sets", "clears")
+    end = F.struct(F.col("valid_to").alias("at"), (-F.col("sets")).alias("sets"), (-F.col("clears")).alias("clears"))
+    both = F.array_compact(F.array(start, F.when(F.col("valid_to").isNotNull(), end)))
+    steps = long.select(STAY, "indicator", F.inline(both)).groupBy(STAY, "indicator", "at").agg(F.sum("sets").alias("sets"), F.sum("clears").alias("clears"))
     in_time = Window.partitionBy(STAY, "indicator").orderBy(F.asc_nulls_first("at"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     states = steps.select(STAY, "indicator", "at", ((F.sum("sets").over(so_far) > 0) & (F.sum("clears").over(so_far) == 0)).alias("on"))

@@ -36,3 +36,7 @@ def test_changes_and_diagnoses_meet_in_one_shuffle(spark, tables):
 
 def test_versions_need_one_shuffle(spark, tables):
     assert _plan(history.diagnosis_version_history(*tables[1:])).count("Exchange") == 1
+
+
+def test_periods_read_the_versions_once(spark, tables):
+    assert _by_id(history.comorbidity_periods(*tables)) == 1
