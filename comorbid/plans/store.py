@@ -51,7 +51,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
     The option keeps that so in sessions that overwrite only the partitions written.
     """
-    (df.withColumn(VERSION, F.lit(0)).hint("rebalance").write.mode(mode)
+    (df.withColumn(VERSION, F.lit(0)).write.mode(mode)
      .option("partitionOverwriteMode", "static").partitionBy(VERSION).parquet(path))
 
 

@@ -5,10 +5,10 @@ new arrivals).  Every job keeps its progress and operator state in a checkpoint
 a stopped job restarts where it left off, and every sink is idempotent per micro-batch, so
 a batch replayed after a failure leaves the same result.
 
-* ``stream_diagnosis_changes``: each batch's latest change per diagnosis is compared with the
-  change that the maintained table holds for it, and stored if it is newer (later
-  ``changed_at``, ties to the larger ``change_seq``).  The table itself is the state, so late
-  rows are never dropped, repeated deliveries change nothing and no operator state grows.
+* ``stream_diagnosis_changes``: each batch's latest change per diagnosis is added to the maintained
+  table.  Readers take the latest one of each diagnosis (by ``changed_at``, ties to the larger
+  ``change_seq``).  The table itself is the state, so late rows are never dropped, repeated
+  deliveries change nothing and no operator state grows.
 * ``stream_profile_updates``: the same merge, then the stored profile rows of the hospital
   stays touched by the batch are computed anew.
 * ``stream_hourly_change_counts``: per event-time hour and operation, distinct changes, however
@@ -34,14 +34,15 @@ from comorbid.functions.codes import char5_code, is_usable_code
 from comorbid.operators.changes import (
     DIAGNOSIS_COLUMNS,
     is_valid_change,
+    latest_rows,
     normalized_op,
+    usable_changes,
     valid_changes,
     winning_changes,
 )
 from comorbid.operators.profile import STAY, UNIT
 from comorbid.plans.store import (
     VERSION,
-    read_table_at,
     refresh_profile_for_units,
     write_table,
     write_version,
@@ -74,38 +75,42 @@ def completed(spark: SparkSession, path: str) -> bool:
     return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
 
-def read_maintained_diagnosis(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The maintained diagnosis table without its delete markers."""
-    rows = read_table_at(spark, table, ID, before)
-    return rows.where(~F.col(DELETED)).select(*DIAGNOSIS_COLUMNS)
+def _versions_before(spark: SparkSession, table: str, before: int | None) -> DataFrame:
+    rows = spark.read.parquet(table).withColumn("changed", F.col(VERSION) > 0)
+    return rows if before is None else rows.where(F.col(VERSION) < before)
+
+
+def read_maintained_diagnosis(spark: SparkSession, table: str, before: int | None = None,
+                              columns=DIAGNOSIS_COLUMNS) -> DataFrame:
+    """The maintained diagnosis table: each diagnosis once, as its latest change left it."""
+    return latest_rows(_versions_before(spark, table, before).withColumnRenamed(DELETED, "deleted"), columns)
 
 
 def init_maintained_diagnosis(diagnosis: DataFrame, table: str) -> None:
-    """Write the starting diagnosis table once (repeated copies kept once).
+    """Write the starting diagnosis table once; readers keep one of repeated copies.
 
     Skipped when the table was already committed, so a restarted job keeps its progress.
     """
     if not completed(diagnosis.sparkSession, table):
-        base = conform(diagnosis, "diagnosis").dropDuplicates([ID])
-        write_table(base.select(*DIAGNOSIS_COLUMNS, F.lit(False).alias(DELETED),
+        write_table(conform(diagnosis, "diagnosis").select(*DIAGNOSIS_COLUMNS, F.lit(False).alias(DELETED),
                                 F.lit(None).cast("timestamp").alias(_ORDER[0]),
                                 F.lit(None).cast("bigint").alias(_ORDER[1])), table, mode="overwrite")
 
 
 def merge_changes(batch: DataFrame, table: str, version: int) -> DataFrame:
-    """Store the changes of a batch that are newer than the table's; return the unit stays they touch.
+    """Store the latest change of each diagnosis in a batch; return the unit stays they touch.
 
     Touched unit stays are those on the replaced rows (old image) and on the changes (new
-    image).  Both are found in versions that the batch does not write.
+    image).  Changes older than what the table has touch none.  Only versions that the batch does
+    not write are looked up, and only if the caller uses the result.
     """
-    spark = batch.sparkSession
-    latest = winning_changes(valid_changes(batch))
-    held = read_table_at(spark, table, ID, before=version).select(
-        ID, F.struct(*_ORDER).alias("_held"), F.when(~F.col(DELETED), F.col(UNIT)).alias("_old_unit"))
-    newer = latest.join(held, ID, "left").where(
-        F.col(f"_held.{_ORDER[0]}").isNull() | (F.struct(*_ORDER) > F.col("_held")))
-    write_version(newer.select(*DIAGNOSIS_COLUMNS, (F.col("op") == "delete").alias(DELETED), *_ORDER),
-                  table, version)
+    latest = winning_changes(usable_changes(batch))
+    write_version(latest.select(*DIAGNOSIS_COLUMNS, (F.col("op") == "delete").alias(DELETED), *_ORDER), table, version)
+    order = F.struct("changed", *_ORDER)
+    held = _versions_before(batch.sparkSession, table, version).select(ID, order.alias("_held"), F.when(~F.col(DELETED), F.col(UNIT)).alias("_old_unit"))
+    held = held.repartition(ID).groupBy(ID).agg(F.max("_held").alias("_held"), F.max_by("_old_unit", "_held").alias("_old_unit"))
+    newer = latest.select(ID, UNIT, F.struct(F.lit(True).alias("changed"), *_ORDER).alias("_new")).join(held, ID, "left").where(
+        F.col("_held").isNull() | (F.col("_new") > F.col("_held")))
     return (newer.select(F.explode(F.array(UNIT, "_old_unit")).alias(UNIT))
             .where(F.col(UNIT).isNotNull()).distinct())
 

@@ -40,3 +40,9 @@ def test_versions_need_one_shuffle(spark, tables):
 
 def test_periods_read_the_versions_once(spark, tables):
     assert _by_id(history.comorbidity_periods(*tables)) == 1
+
+
+def test_maintained_table_is_read_with_one_shuffle(spark, tables, scratch):
+    feed.init_maintained_diagnosis(tables[1], f"{scratch}/table")
+    assert _plan(feed.read_maintained_diagnosis(spark, f"{scratch}/table")).count("Exchange") == 1
+    assert "diagnosisstring" not in _plan(feed.read_maintained_diagnosis(spark, f"{scratch}/table", None, (UNIT, "icd9code")))
