@@ -122,9 +122,8 @@ def refresh_profile_for_units(patient: DataFrame, diagnosis: DataFrame, units: D
     """
     stays = (patient.select(UNIT, STAY).join(units, UNIT)
              .where(F.col(STAY).isNotNull()).select(STAY).distinct())
-    stay_patients = patient.join(stays, STAY, "left_semi")
-    stay_diagnoses = diagnosis.join(stay_patients.select(UNIT).distinct(), UNIT, "left_semi")
-    write_version(comorbidity_profile(stay_patients, stay_diagnoses, mode, ordered=False), target, version)
+    # Diagnoses of other stays drop out once they are pooled, when there is far less to shuffle.
+    write_version(comorbidity_profile(patient.join(stays, STAY, "left_semi"), diagnosis, mode, ordered=False), target, version)
 
 
 def incremental_profile_refresh(patient: DataFrame, diagnosis: DataFrame, changes: DataFrame,

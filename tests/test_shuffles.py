@@ -46,3 +46,10 @@ def test_maintained_table_is_read_with_one_shuffle(spark, tables, scratch):
     feed.init_maintained_diagnosis(tables[1], f"{scratch}/table")
     assert _plan(feed.read_maintained_diagnosis(spark, f"{scratch}/table")).count("Exchange") == 1
     assert "diagnosisstring" not in _plan(feed.read_maintained_diagnosis(spark, f"{scratch}/table", None, (UNIT, "icd9code")))
+
+
+def test_refresh_pools_diagnoses_before_choosing_stays(spark, tables, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(store, "write_version", lambda df, *_: written.append(df))
+    store.refresh_profile_for_units(*tables[:2], tables[0].select(UNIT).limit(1), scratch, 1)
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi, (patientunitstayid") == 0
