@@ -150,7 +150,7 @@ def stream_profile_updates(changes: DataFrame, patient: DataFrame, diagnosis: Da
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         units = merge_changes(batch, table, version)
-        current = read_maintained_diagnosis(batch.sparkSession, table, before=version + 1)
+        current = read_maintained_diagnosis(batch.sparkSession, table, version + 1, (UNIT, "icd9code"))
         refresh_profile_for_units(patient, current, units, profile, version)
 
     return _start(changes, sink, checkpoint, "append", available_now, None)
