@@ -54,8 +54,9 @@ def validate_clinical_inputs(patient: DataFrame, diagnosis: DataFrame) -> DataFr
     orphans = (diagnosis.select(UNIT).where(F.col(UNIT).isNotNull())
                .join(known_units, UNIT, "left_anti")
                .agg(F.count(F.lit(1)).alias("bad_rows")))
-    # rows minus distinct rows: every group of equal rows contributes its size minus one
-    repeated_rows = (diagnosis.groupBy(*diagnosis.columns).agg(F.count(F.lit(1)).alias("n"))
+    # rows minus distinct rows: every group of equal rows contributes its size minus one; counting starts
+    # after the shuffle, as few rows are equal and a task would hold nearly all that it reads
+    repeated_rows = (diagnosis.repartition("diagnosisid").groupBy(*diagnosis.columns).agg(F.count(F.lit(1)).alias("n"))
                      .agg(F.sum(F.col("n") - 1).alias("bad_rows")))
     rows = (counted(patient, "patient", patient_null_hospital_stay=F.col(STAY).isNull(),
                     patient_null_person=F.col("uniquepid").isNull())

@@ -30,6 +30,11 @@ def tables(spark):
             spark.createDataFrame([], CHANGES_SCHEMA))
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark, tables):
+    found = quality.validate_clinical_inputs(*tables[:2])
+    assert _by_id(found) and {r.check: r.bad_rows for r in found.collect()}["diagnosis_repeated_row"] == 20
+
+
 def test_changes_and_diagnoses_meet_in_one_shuffle(spark, tables):
     assert _plan(C.apply_diagnosis_changes(*tables[1:])).count("Exchange") == 1
 
