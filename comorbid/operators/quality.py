@@ -121,8 +121,12 @@ def duplicate_diagnoses(diagnosis: DataFrame) -> DataFrame:
 
 
 def dedup_diagnoses(diagnosis: DataFrame) -> DataFrame:
-    """One row per distinct diagnosis row; NULLs compare equal, any other difference keeps both."""
-    return diagnosis.distinct()
+    """One row per distinct diagnosis row; NULLs compare equal, any other difference keeps both.
+
+    Equal rows have equal ids and are looked for after a shuffle by id only.  Before it, a task would
+    hold nearly every row that it reads to find the few that repeat.
+    """
+    return diagnosis.repartition("diagnosisid").distinct()
 
 
 def null_hospital_stay_patients(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:

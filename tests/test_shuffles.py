@@ -30,6 +30,10 @@ def tables(spark):
             spark.createDataFrame([], CHANGES_SCHEMA))
 
 
+def test_distinct_rows_are_found_after_the_shuffle(spark, tables):
+    assert _by_id(quality.dedup_diagnoses(tables[1])) and quality.dedup_diagnoses(tables[1]).count() == 20
+
+
 def test_repeated_rows_are_counted_after_the_shuffle(spark, tables):
     found = quality.validate_clinical_inputs(*tables[:2])
     assert _by_id(found) and {r.check: r.bad_rows for r in found.collect()}["diagnosis_repeated_row"] == 20
