@@ -30,6 +30,21 @@ def tables(spark):
             spark.createDataFrame([], CHANGES_SCHEMA))
 
 
+def test_similar_sets_of_all_sizes(spark):
+    """Made-up sets, some large, each with copies that lack or replace a few codes."""
+    draw, sets = random.Random(3), set()
+    for size in [2, 3, 4, 5, 7, 8, 9, 12, 13, 16, 20, 31, 60, 90]:
+        first = draw.sample(range(1, 200), size)
+        for _ in range(9):
+            kept = draw.sample(first, size - draw.randint(0, size // 5 + 1))
+            sets.add(tuple(sorted({*kept, *draw.sample(range(1, 200), draw.randint(0, size // 6 + 1))})))
+    sets.discard(())
+    pairs = similar_sets(spark.createDataFrame([(list(s),) for s in sets], "ranked array<int>")).collect()
+    found = [frozenset((tuple(p.a.ranked), tuple(p.b.ranked))) for p in pairs]
+    expected = {frozenset((a, b)) for a in sets for b in sets if a != b and 4 * len({*a} & {*b}) >= 3 * len({*a} | {*b})}
+    assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 50
+
+
 def test_distinct_rows_are_found_after_the_shuffle(spark, tables):
     assert _by_id(quality.dedup_diagnoses(tables[1])) and quality.dedup_diagnoses(tables[1]).count() == 20
 
