@@ -126,7 +126,8 @@ def _bucket(documents: DataFrame) -> Column:
         return F.size(F.filter(bounds, lambda least: least <= F.col("doc_id")))
 
     row = F.greatest(reached(F.transform(table, lambda bounds: bounds[0])), F.lit(1))
-    return F.when(F.col("doc_id").isNull(), -1).otherwise(row * (ORDER_WIDTH + 1) + reached(F.element_at(table, row)))
+    # Never null, and Spark must know it: see with_next.
+    return F.coalesce(F.when(F.col("doc_id").isNotNull(), row * (ORDER_WIDTH + 1) + reached(F.element_at(table, row))), F.lit(-1))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ def with_next(documents: DataFrame) -> DataFrame:
     Rows are in ascending order of ``doc_id``, an integer, nulls first and equal ids by text; the
     last row's successor is the first.  ``bucket`` and ``rank`` tell rows apart.  Texts are
     shuffled once, to buckets of neighbouring ids; only rows at the edge of a bucket look for
-    their successor elsewhere.
+    their successor elsewhere.  Both kinds of rows share that shuffle as long as the join of the
+    edges needs no filter for null buckets below it.
     """
     bucket = _bucket(documents)
     docs = documents.select(bucket.alias("bucket"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))

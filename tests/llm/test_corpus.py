@@ -333,6 +333,12 @@ def test_documents_follow_each_other_however_their_ids_lie(spark, documents):
     assert sorted((r.text, r.next_text) for r in rows) == sorted((a[2], b[2]) for a, b in zip(expected, expected[1:] + expected[:1]))
 
 
+def test_texts_are_put_in_order_with_one_shuffle(documents):
+    rows = fingerprints.with_next(documents)
+    rows.collect()
+    assert "ReusedExchange [bucket" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_follow_from_the_text_alone(documents, texts, empty):
     import hashlib
 
