@@ -191,8 +191,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     located = stored(one.mapInArrow(_locate(window), "text_id bigint, copies bigint, start array<int>, high array<bigint>, low array<bigint>"), "repeats")
     windows = located.select("text_id", "copies", F.inline(F.arrays_zip("start", "high", "low")))
     twice = stored(windows.groupBy("high", "low").agg(F.sum("copies").alias("n")).where("n > 1").select("high", "low"), "repeats")
-    places = (windows.join(twice, ["high", "low"]).groupBy("text_id").agg(F.collect_list("start").alias("places"))
-              .join(texts.select("text_id", "text_key"), "text_id").drop("text_id"))
+    # Written before the texts are shuffled again, so that the disk need not hold both them and the shuffled windows.
+    places = stored(windows.join(twice, ["high", "low"]).groupBy("text_id").agg(F.collect_list("start").alias("places"))
+                    .join(texts.select("text_id", "text_key"), "text_id").drop("text_id"), "repeats")
 
     joined = packed(documents).withColumn("text_key", key).join(places, "text_key", "left")
     source = joined.select("carried", "text", "places")

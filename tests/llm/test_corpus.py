@@ -145,6 +145,12 @@ def test_repeated_passages_match_all_windows(documents, texts, empty, size):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_windows_are_compared_before_texts_are_cut(documents):
+    """The query that cuts the texts reads only places, so the disk never holds both texts and windows."""
+    plan = repeats.remove_repeats(documents)._jdf.queryExecution().executedPlan().toString()
+    assert "places" in plan and "high" not in plan
+
+
 def test_automaton_finds_phrases_by_their_numbers(texts):
     codes = repeats.hash_words(_words(texts[0]))[0] % (1 << repeats.CODE_BITS)
     phrases, at = repeats.elected(codes, 20)
