@@ -22,10 +22,11 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ _READ_IDS = 1 << 20
 CACHED_WORDS = 1_000_000
 #: Marks that may follow a word; its ids are then those of the word and of the marks.
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
+#: 1 for ASCII letters and digits, 2 for marks, 0 for other bytes; neighbours with the sum 3 can be parted.
+_KINDS = np.array([2 if b in _MARKS else bytes([b]).isalnum() for b in range(256)], np.uint8)
+#: Bytes of text encoded together.
+_PART = 8 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -143,6 +148,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once and kept, which gives the same ids as encoding the text.
+    Marks next to ASCII letters or digits are words of their own, except in texts with ``<|``.
     The tokenizer must ignore case; only its special tokens, written ``<|name|>``, may not.
     """
 
@@ -169,14 +175,33 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        raw = [(t or "").encode() for t in texts]
-        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
+        words = self._split([(t or "").encode() for t in texts])
+        coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        known = [*map(self.seen.get, distinct)]
+        self._learn_all({w for w, ids in zip(distinct, known) if ids is None})
+        known = [self.seen[w] if ids is None else ids for w, ids in zip(distinct, known)]
         if len(self.seen) > CACHED_WORDS:
-            self.seen = {}
-        distinct = set().union(*split)
-        self._learn_all(distinct.difference(self.seen))  # a difference with keys() would walk the whole cache
-        known = {w: self.seen[w] for w in distinct}  # smaller than the cache, so faster to search
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+            self.seen = dict(zip(distinct, known))  # frequent words are among these
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        _, ends, raw = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets] // 4
+        flat = np.frombuffer(raw or b"", "<u4")
+        return [flat[first:last] for first, last in pairwise(ends.tolist())]
+
+    @staticmethod
+    def _split(raw: list[bytes]) -> pa.ListArray:
+        """The words of each text."""
+        special = np.array([b"<|" in t for t in raw], bool)
+        ends = np.cumsum([0, *map(len, raw)])
+        data = np.frombuffer(b"".join(t if s else t.lower() for t, s in zip(raw, special)), np.uint8)
+        kinds = _KINDS[data]
+        cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 3) + 1
+        if special.any():
+            cuts = cuts[~special[np.searchsorted(ends, cuts, "right") - 1]]
+        parted = np.insert(data, cuts, ord(" "))
+        ends += np.searchsorted(cuts, ends)
+        return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(raw), pa.py_buffer(ends), pa.py_buffer(parted)))
 
     def _learn_all(self, fresh: set[bytes]) -> None:
         parts, joined = set(), []
@@ -194,6 +219,15 @@ class WordEncoder:
             self.seen[word] = self.seen[stem] + self.seen[marks]
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch of ids and texts in slices, each with about as much text as is best encoded together."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _PART)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        if first < last:
+            yield batch.slice(first, last - first)
+
+
 @lru_cache(1)
 def word_encoder(definition: str) -> WordEncoder:
     """One for each worker process, which keeps it for its later tasks."""
@@ -215,8 +249,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         encoder, writer = word_encoder(shared.value), None
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in parts(batch):
                 writer = writer or Writer(f"{folder}/{uuid.uuid4().hex}.ids", max(encoder.bits, end_id.bit_length()))
                 ids = encoder.encode(part.column(1).to_pylist())
                 writer.add(part.column(0).to_pylist(), [np.append(x, end) for x in ids])

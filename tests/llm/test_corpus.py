@@ -259,6 +259,37 @@ def test_token_files_round_trip(documents, texts, empty):
     assert token_files.read_documents(token_files.write_token_files(empty, path, 2)).count() == 0
 
 
+@pytest.fixture()
+def encoder():
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        return token_files.WordEncoder(file.read())
+
+
+@needs_tokenizers
+def test_words_and_marks_apart_give_the_ids_of_the_text(encoder):
+    """Made-up texts of awkward neighbours: marks, accents, white space of all kinds and special tokens."""
+    rng = random.Random(2)
+    pieces = ["a", "Be", "'s", "'", "7", ",", "(", "|", "<", "_", "\u0301", "\u0338", "\u00c9", "\u2014", "\u03a3", " ", "\n", "\x1c", "\x00",
+              "\u00a0", "\u3000", "<|endoftext|>", "<|EndOfText|>"]
+    for allowed in (pieces, pieces[:-2]):
+        lines = [None, "", *("".join(rng.choices(allowed, k=rng.randint(0, 25))) for _ in range(3000))]
+        for line, ids in zip(lines, encoder.encode(lines), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(line or "", add_special_tokens=False).ids, repr(line)
+    assert encoder.encode([]) == []
+
+
+@needs_tokenizers
+def test_frequent_words_are_encoded_once(encoder, monkeypatch):
+    """Whatever marks surround them, and also when the cache is full."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    sent, plain = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: sent.append(text) or plain(text))
+    for i in range(0, 400, 20):
+        rare = " ".join("x" + "abcdefghij"[n // 100] + "abcdefghij"[n // 10 % 10] + "abcdefghij"[n % 10] for n in range(i, i + 20))
+        encoder.encode([f'{rare} frequent, "frequent" (frequent) frequent/frequent'])
+    assert " ".join(sent).count("frequent") == 1 and len(encoder.seen) < 100
+
+
 @pytest.mark.parametrize("block", [1, 3, 100])
 def test_separator_scan_across_blocks(spark, scratch, block):
     np.array([5, 6, 9, 9, 1, 2, 3, 4, 9, 7, 7], "<u2").tofile(f"{scratch}/a.bin")
